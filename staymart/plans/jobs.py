@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 from staymart.operators import dimensions as dims_ops
 from staymart.operators import profiling, quality, reports
 from staymart.operators.cleaning import clean
-from staymart.operators.fact import (
-    lookup_booking_attr,
-    lookup_customer,
-    lookup_date,
-    lookup_hotel,
-    lookup_market,
-    resolve_keys,
-)
+from staymart.operators import fact as fact_ops
 from staymart.operators.keys import with_row_id
 from staymart.operators.staging import children_text, conform, quarantine, typed_field
 from staymart.plans import mart as mart_plan
@@ -37,8 +30,8 @@ from staymart.schemas import (
     MARKET_NATURAL_KEY,
     RAW_COLUMNS,
 )
-from staymart.functions.dates import month_number, parse_ymd, safe_date
-from staymart.functions.measures import bucketize, room_revenue, total_nights
+from staymart.functions import dates as date_fns
+from staymart.functions import measures
 from staymart.functions.text import unmark_null
 from staymart.session import new_work_dir
 from staymart.sources.tables import load_stamp, read_table, write_clustered, write_table
@@ -113,30 +106,30 @@ def lenient_unsigned(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def month_number_job(spark: SparkSession, folder: str) -> DataFrame:
+def month_number(spark: SparkSession, folder: str) -> DataFrame:
     """Staged month text and its number 1-12."""
     staged = staged_feed(spark, folder)
-    return staged.select("arrival_date_month", month_number("arrival_date_month").alias("month_num"))
+    return staged.select("arrival_date_month", date_fns.month_number("arrival_date_month").alias("month_num"))
 
 
 def arrival_date(spark: SparkSession, folder: str) -> DataFrame:
     """Year, month number and day with the arrival date they make (NULL if impossible)."""
     staged = staged_feed(spark, folder)
-    month = month_number("arrival_date_month")
+    month = date_fns.month_number("arrival_date_month")
     return staged.select(
         "arrival_date_year",
         month.alias("month_num"),
         "arrival_date_day_of_month",
-        safe_date("arrival_date_year", month, "arrival_date_day_of_month").alias("arrival_date"),
+        date_fns.safe_date("arrival_date_year", month, "arrival_date_day_of_month").alias("arrival_date"),
     )
 
 
-def total_nights_job(spark: SparkSession, folder: str) -> DataFrame:
+def total_nights(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_feed(spark, folder)
     return staged.select(
         "stays_in_weekend_nights",
         "stays_in_week_nights",
-        total_nights("stays_in_weekend_nights", "stays_in_week_nights").alias("total_nights"),
+        measures.total_nights("stays_in_weekend_nights", "stays_in_week_nights").alias("total_nights"),
     )
 
 
@@ -144,7 +137,7 @@ def status_date(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_feed(spark, folder)
     return staged.select(
         F.col("reservation_status_date").alias("status_text"),
-        parse_ymd("reservation_status_date").alias("reservation_status_date"),
+        date_fns.parse_ymd("reservation_status_date").alias("reservation_status_date"),
     )
 
 
@@ -248,35 +241,35 @@ def dims_case_insensitive(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lookups and fact
 
 
-def lookup_hotel_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_hotel(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaned_feed(spark, folder)
     dim = _saved_dimension(cleaned, "dim_hotel")
-    return lookup_hotel(cleaned, dim, dim.count()).select("hotel", "hotel_key")
+    return fact_ops.lookup_hotel(cleaned, dim, dim.count()).select("hotel", "hotel_key")
 
 
-def lookup_date_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_date(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaned_feed(spark, folder)
     dim = _saved_dimension(cleaned, "dim_date")
     unknown = dim.filter(F.col("full_date") == F.lit("1900-01-01").cast("date")).first()["date_key"]
-    return lookup_date(cleaned, dim, int(unknown), dim.count()).select("arrival_date", "arrival_date_key")
+    return fact_ops.lookup_date(cleaned, dim, int(unknown), dim.count()).select("arrival_date", "arrival_date_key")
 
 
-def lookup_market_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_market(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaned_feed(spark, folder)
     dim = _saved_dimension(cleaned, "dim_market")
-    return lookup_market(cleaned, dim, dim.count()).select(*MARKET_NATURAL_KEY, "market_key")
+    return fact_ops.lookup_market(cleaned, dim, dim.count()).select(*MARKET_NATURAL_KEY, "market_key")
 
 
-def lookup_customer_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_customer(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaned_feed(spark, folder)
     dim = _saved_dimension(cleaned, "dim_customer")
-    return lookup_customer(cleaned, dim, dim.count()).select(*CUSTOMER_NATURAL_KEY, "customer_key")
+    return fact_ops.lookup_customer(cleaned, dim, dim.count()).select(*CUSTOMER_NATURAL_KEY, "customer_key")
 
 
-def lookup_booking_attr_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_booking_attr(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaned_feed(spark, folder)
     dim = _saved_dimension(cleaned, "dim_booking_attr")
-    return lookup_booking_attr(cleaned, dim, dim.count()).select("meal", "agent", "company", "booking_attr_key")
+    return fact_ops.lookup_booking_attr(cleaned, dim, dim.count()).select("meal", "agent", "company", "booking_attr_key")
 
 
 def _built(spark: SparkSession, folder: str, null_safe: bool = False) -> mart_plan.Mart:
@@ -319,7 +312,7 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     built = _built(spark, folder)
     cleaned = built.table(spark, "cleaned")
     dims = mart_plan.dimensions_of(spark, built)
-    resolved = resolve_keys(cleaned, dims)
+    resolved = fact_ops.resolve_keys(cleaned, dims)
     traced = resolved.agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("row_id").alias("_rows_with_fact")
     )
@@ -336,16 +329,16 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- saved warehouse: scope and reports
 
 
-def room_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+def room_revenue(spark: SparkSession, folder: str) -> DataFrame:
     fact, _ = warehouse(spark, folder)
     return fact.select(
-        "booking_key", "is_canceled", "adr", "total_nights", room_revenue("is_canceled", "adr", "total_nights").alias("revenue")
+        "booking_key", "is_canceled", "adr", "total_nights", measures.room_revenue("is_canceled", "adr", "total_nights").alias("revenue")
     )
 
 
 def lead_time_bucket(spark: SparkSession, folder: str) -> DataFrame:
     fact, _ = warehouse(spark, folder)
-    return fact.select("booking_key", "lead_time", bucketize("lead_time").alias("bucket"))
+    return fact.select("booking_key", "lead_time", measures.bucketize("lead_time").alias("bucket"))
 
 
 def resort_scope(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def stamp(df: DataFrame, ts: dt.datetime | None = None, name: str = "load_ts") -
     return df.withColumn(name, load_stamp(ts))
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,7 +36,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -47,7 +47,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def _looks_like_table(spark: SparkSession, path: str) -> bool:
     """True when every entry is a data file, a partition folder or a marker."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return True
     if not fs.getFileStatus(p).isDirectory():

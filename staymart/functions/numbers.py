@@ -22,19 +22,16 @@ PLAIN_DIGITS = r"^[0-9]+$"
 
 
 def leading_number(c: str | Column) -> Column:
-    """The longest leading number of the trimmed text, '' when there is none."""
+    """The longest leading number of the trimmed text, '' when there is none, NULL for NULL."""
     return F.regexp_extract(F.trim(col_of(c)), LEADING_NUMBER, 0)
 
 
-def lenient_unsigned(c: str | Column, max_value: int, dtype: T.DataType) -> Column:
-    """Leading number rounded half away from zero and clamped to 0..max_value.
+def clamp_unsigned(num: Column, value: Column, max_value: int, dtype: T.DataType) -> Column:
+    """Typed value from a leading number ``num`` and its rounded decimal ``value``.
 
-    NULL stays NULL, text without a leading number gives 0 and a number too
-    long for any decimal clamps by its sign.
+    NULL ``num`` (NULL input) stays NULL, '' gives 0, a number too long for
+    any decimal clamps by its sign, others clamp to 0..max_value.
     """
-    c = col_of(c)
-    num = leading_number(c)
-    value = try_cast(num, "decimal(38,0)")
     hi = F.lit(max_value).cast("decimal(38,0)")
     zero = F.lit(0).cast("decimal(38,0)")
     clamped = (
@@ -44,14 +41,11 @@ def lenient_unsigned(c: str | Column, max_value: int, dtype: T.DataType) -> Colu
         .when(value > hi, hi)
         .otherwise(value)
     )
-    return F.when(c.isNotNull(), clamped.cast(dtype))
+    return F.when(num.isNotNull(), clamped.cast(dtype))
 
 
-def lenient_decimal(c: str | Column, precision: int, scale: int, bound: str) -> Column:
-    """Leading number rounded half away from zero to ``scale`` places, clamped to +-bound."""
-    c = col_of(c)
-    num = leading_number(c)
-    value = try_cast(num, f"decimal(38,{scale})")
+def clamp_decimal(num: Column, value: Column, precision: int, scale: int, bound: str) -> Column:
+    """As ``clamp_unsigned`` for a signed decimal bounded by +-bound."""
     hi = F.lit(bound).cast(f"decimal(38,{scale})")
     lo = -hi
     zero = F.lit(0).cast(f"decimal(38,{scale})")
@@ -62,27 +56,52 @@ def lenient_decimal(c: str | Column, precision: int, scale: int, bound: str) ->
         .when(value > hi, hi)
         .otherwise(value)
     )
-    return F.when(c.isNotNull(), clamped.cast(T.DecimalType(precision, scale)))
+    return F.when(num.isNotNull(), clamped.cast(T.DecimalType(precision, scale)))
 
 
-def unsigned_cast(c: str | Column, max_value: int = 255, dtype: T.DataType = T.ShortType()) -> Column:
-    """The explicit unsigned cast of a text: leading digits, capped; a negative wraps to the cap.
+def lenient_unsigned(c: str | Column, max_value: int, dtype: T.DataType) -> Column:
+    """Leading number rounded half away from zero and clamped to 0..max_value.
 
-    Leading digits give their value with any fraction dropped, capped at
-    ``max_value``; a leading '-' followed by a digit wraps around and clamps
-    to ``max_value``; anything else is 0.  NULL stays NULL.
+    NULL stays NULL, text without a leading number gives 0 and a number too
+    long for any decimal clamps by its sign.
     """
-    c = col_of(c)
-    t = F.trim(c)
-    digits = F.regexp_extract(t, LEADING_DIGITS, 0)
+    num = leading_number(c)
+    return clamp_unsigned(num, try_cast(num, "decimal(38,0)"), max_value, dtype)
+
+
+def lenient_decimal(c: str | Column, precision: int, scale: int, bound: str) -> Column:
+    """Leading number rounded half away from zero to ``scale`` places, clamped to +-bound."""
+    num = leading_number(c)
+    return clamp_decimal(num, try_cast(num, f"decimal(38,{scale})"), precision, scale, bound)
+
+
+def unsigned_digits(c: str | Column) -> tuple[Column, Column]:
+    """Leading digits of the trimmed text and whether it starts with '-' and a digit."""
+    t = F.trim(col_of(c))
+    return F.regexp_extract(t, LEADING_DIGITS, 0), t.rlike(r"^-[0-9]")
+
+
+def clamp_digits(digits: Column, negative: Column, max_value: int, dtype: T.DataType) -> Column:
+    """The unsigned cast from leading ``digits`` (NULL for NULL text) and the sign test."""
     value = try_cast(digits, "decimal(38,0)")
     hi = F.lit(max_value).cast("decimal(38,0)")
     out = (
         F.when(digits != "", F.when(value.isNull() | (value > hi), hi).otherwise(value))
-        .when(t.rlike(r"^-[0-9]"), hi)
+        .when(negative, hi)
         .otherwise(F.lit(0).cast("decimal(38,0)"))
     )
-    return F.when(c.isNotNull(), out.cast(dtype))
+    return F.when(digits.isNotNull(), out.cast(dtype))
+
+
+def unsigned_cast(c: str | Column, max_value: int = 255, dtype: T.DataType = T.ShortType()) -> Column:
+    """The explicit unsigned cast of a text: leading digits, capped; a negative wraps to the cap.
+
+    Leading digits give their value with any fraction dropped, capped at
+    ``max_value``; a leading '-' followed by a digit wraps around and clamps
+    to ``max_value``; anything else is 0.  NULL stays NULL.
+    """
+    digits, negative = unsigned_digits(c)
+    return clamp_digits(digits, negative, max_value, dtype)
 
 
 def _int_div(num: Column, den: Column) -> Column:

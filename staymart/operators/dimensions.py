@@ -102,24 +102,25 @@ def collect_bounds(bounds: DataFrame) -> tuple[dt.date, dt.date]:
     return row["min_date"], row["max_date"]
 
 
-def calendar(spine: DataFrame, days: int, unknown: str = UNKNOWN_DATE) -> DataFrame:
+def calendar(spine: DataFrame, bounds: tuple[dt.date, dt.date], unknown: str = UNKNOWN_DATE) -> DataFrame:
     """Calendar attributes for the spine, plus the unknown day with the highest key.
 
-    The unknown day is added only when the spine does not already hold it.
+    The unknown day is added only when it lies outside the spine's bounds.
     """
-    unknown_day = spine.sparkSession.range(1).select(
-        F.lit(days + 1).cast("long").alias("date_key"), F.lit(unknown).cast("date").alias("full_date")
-    )
-    missing = unknown_day.join(spine.select("full_date"), "full_date", "left_anti")
-    days_df = spine.select("date_key", "full_date").unionByName(missing.select("date_key", "full_date"))
-    return days_df.select("date_key", "full_date", *calendar_attributes("full_date"))
+    lo, hi = bounds
+    days = spine.select("date_key", "full_date")
+    if not lo <= dt.date.fromisoformat(unknown) <= hi:
+        extra = spine.sparkSession.range(1).select(
+            F.lit((hi - lo).days + 2).cast("long").alias("date_key"), F.lit(unknown).cast("date").alias("full_date")
+        )
+        days = days.unionByName(extra)
+    return days.select("date_key", "full_date", *calendar_attributes("full_date"))
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:
     """Calendar dimension over the arrival range plus the unknown member."""
     lo, hi = collect_bounds(date_bounds(cleaned))
-    spine = date_spine(cleaned.sparkSession, lo, hi)
-    return calendar(spine, (hi - lo).days + 1)
+    return calendar(date_spine(cleaned.sparkSession, lo, hi), (lo, hi))
 
 
 def dim_hotel_case_insensitive(cleaned: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from staymart.functions.numbers import (
     LEADING_NUMBER,
     PLAIN_DIGITS,
+    clamp_decimal,
+    clamp_digits,
+    clamp_unsigned,
+    leading_number,
     lenient_decimal,
     lenient_unsigned,
     unsigned_cast,
+    unsigned_digits,
 )
 from staymart.functions.text import cut, nullify_tokens, try_cast, unmark_null
 from staymart.schemas import ADR_MAX, STAGING_FIELDS, Field
@@ -46,8 +51,36 @@ def conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type all 32 raw fields leniently; one output row per input row.
 
     ``keep`` names extra columns (file name, line number, ...) carried in front.
+    Three narrow projections in one stage: the leading number of each
+    numeric field is extracted once, cast once, then clamped - each regular
+    expression runs once per value and the generated code stays small.
     """
-    return raw.select(*keep, *[typed_field(f).alias(f.name) for f in STAGING_FIELDS])
+    first, second, third = [], [], []
+    for f in STAGING_FIELDS:
+        raw_f = unmark_null(F.col(f.name))
+        if f.kind == "text":
+            first.append(cut(raw_f, f.length).alias(f.name))
+            second.append(F.col(f.name))
+            third.append(F.col(f.name))
+        elif f.kind == "children":
+            digits, negative = unsigned_digits(nullify_tokens(raw_f))
+            first += [digits.alias(f"_d_{f.name}"), negative.alias(f"_neg_{f.name}")]
+            second.append(clamp_digits(F.col(f"_d_{f.name}"), F.col(f"_neg_{f.name}"), f.max_value, f.dtype).alias(f.name))
+            third.append(F.col(f.name))
+        else:
+            num, value = F.col(f"_n_{f.name}"), F.col(f"_v_{f.name}")
+            scale = f.dtype.scale if f.kind == "decimal" else 0
+            first.append(leading_number(raw_f).alias(f"_n_{f.name}"))
+            second += [num, try_cast(num, f"decimal(38,{scale})").alias(f"_v_{f.name}")]
+            if f.kind == "decimal":
+                typed = clamp_decimal(num, value, f.dtype.precision, scale, ADR_MAX)
+            else:
+                typed = clamp_unsigned(num, value, f.max_value, f.dtype)
+                if f.kind == "flag":
+                    typed = F.coalesce(typed, F.lit(0).cast(f.dtype))
+            third.append(typed.alias(f.name))
+    keep_cols = [F.col(k) for k in keep]
+    return raw.select(*keep_cols, *first).select(*keep_cols, *second).select(*keep_cols, *third)
 
 
 # Reasons a raw value was altered by the lenient load.

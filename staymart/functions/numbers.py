@@ -20,35 +20,64 @@ LEADING_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?"
 LEADING_DIGITS = r"^[0-9]+"
 PLAIN_DIGITS = r"^[0-9]+$"
 
+# Parsed numbers use 18 digits: Spark keeps such decimals in a long (fast), a
+# longer number fails the cast and is clamped by its sign instead.
+COMPACT_INT = "decimal(18,0)"
+
+
+def compact_decimal(scale: int) -> str:
+    return f"decimal(18,{scale})"
+
 
 def leading_number(c: str | Column) -> Column:
     """The longest leading number of the trimmed text, '' when there is none, NULL for NULL."""
     return F.regexp_extract(F.trim(col_of(c)), LEADING_NUMBER, 0)
 
 
-def clamp_unsigned(num: Column, value: Column, max_value: int, dtype: T.DataType) -> Column:
-    """Typed value from a leading number ``num`` and its rounded decimal ``value``.
+def integer_digits(num: Column) -> Column:
+    """The integer digits of a leading-number text, without sign."""
+    return F.translate(F.substring_index(num, ".", 1), "+-", "")
+
+
+def rounds_up(num: Column) -> Column:
+    """1 when the first fraction digit is 5 or more (half away from zero), else 0."""
+    fraction = F.substring_index(num, ".", -1)
+    return F.when((F.instr(num, ".") > 0) & (fraction.substr(1, 1) >= "5"), F.lit(1)).otherwise(F.lit(0))
+
+
+def parse_digits(digits: Column) -> Column:
+    """The digits as a long; NULL when longer than 18 digits."""
+    return F.when(F.length(digits) <= 18, try_cast(digits, "long"))
+
 
-    NULL ``num`` (NULL input) stays NULL, '' gives 0, a number too long for
-    any decimal clamps by its sign, others clamp to 0..max_value.
+def clamp_parts(num: Column, magnitude: Column, up: Column, max_value: int, dtype: T.DataType) -> Column:
+    """Typed value from a leading number and its parsed parts.
+
+    NULL ``num`` (NULL input) stays NULL, '' gives 0, a number too long
+    (NULL magnitude) clamps by its sign, others are rounded half away from
+    zero and clamped to 0..max_value.
     """
-    hi = F.lit(max_value).cast("decimal(38,0)")
-    zero = F.lit(0).cast("decimal(38,0)")
-    clamped = (
-        F.when(num == "", zero)
-        .when(value.isNull(), F.when(num.startswith("-"), zero).otherwise(hi))
-        .when(value < zero, zero)
-        .when(value > hi, hi)
-        .otherwise(value)
+    negative = num.startswith("-")
+    return F.when(
+        num.isNotNull(),
+        F.when(num == "", F.lit(0))
+        .when(magnitude.isNull(), F.when(negative, F.lit(0)).otherwise(F.lit(max_value)))
+        .when(negative, F.lit(0))
+        .otherwise(F.least(magnitude + up, F.lit(max_value)))
+        .cast(dtype),
     )
-    return F.when(num.isNotNull(), clamped.cast(dtype))
+
+
+def clamp_unsigned(num: Column, max_value: int, dtype: T.DataType) -> Column:
+    """Typed value from a leading number ``num`` in one expression (see ``clamp_parts``)."""
+    return clamp_parts(num, parse_digits(integer_digits(num)), rounds_up(num), max_value, dtype)
 
 
 def clamp_decimal(num: Column, value: Column, precision: int, scale: int, bound: str) -> Column:
     """As ``clamp_unsigned`` for a signed decimal bounded by +-bound."""
-    hi = F.lit(bound).cast(f"decimal(38,{scale})")
+    hi = F.lit(bound).cast(compact_decimal(scale))
     lo = -hi
-    zero = F.lit(0).cast(f"decimal(38,{scale})")
+    zero = F.lit(0).cast(compact_decimal(scale))
     clamped = (
         F.when(num == "", zero)
         .when(value.isNull(), F.when(num.startswith("-"), lo).otherwise(hi))
@@ -65,14 +94,13 @@ def lenient_unsigned(c: str | Column, max_value: int, dtype: T.DataType) -> Colu
     NULL stays NULL, text without a leading number gives 0 and a number too
     long for any decimal clamps by its sign.
     """
-    num = leading_number(c)
-    return clamp_unsigned(num, try_cast(num, "decimal(38,0)"), max_value, dtype)
+    return clamp_unsigned(leading_number(c), max_value, dtype)
 
 
 def lenient_decimal(c: str | Column, precision: int, scale: int, bound: str) -> Column:
     """Leading number rounded half away from zero to ``scale`` places, clamped to +-bound."""
     num = leading_number(c)
-    return clamp_decimal(num, try_cast(num, f"decimal(38,{scale})"), precision, scale, bound)
+    return clamp_decimal(num, try_cast(num, compact_decimal(scale)), precision, scale, bound)
 
 
 def unsigned_digits(c: str | Column) -> tuple[Column, Column]:
@@ -83,12 +111,11 @@ def unsigned_digits(c: str | Column) -> tuple[Column, Column]:
 
 def clamp_digits(digits: Column, negative: Column, max_value: int, dtype: T.DataType) -> Column:
     """The unsigned cast from leading ``digits`` (NULL for NULL text) and the sign test."""
-    value = try_cast(digits, "decimal(38,0)")
-    hi = F.lit(max_value).cast("decimal(38,0)")
+    value = F.when(F.length(digits) <= 18, try_cast(digits, "long"))
     out = (
-        F.when(digits != "", F.when(value.isNull() | (value > hi), hi).otherwise(value))
-        .when(negative, hi)
-        .otherwise(F.lit(0).cast("decimal(38,0)"))
+        F.when(digits != "", F.when(value.isNull() | (value > max_value), F.lit(max_value)).otherwise(value))
+        .when(negative, F.lit(max_value))
+        .otherwise(F.lit(0))
     )
     return F.when(digits.isNotNull(), out.cast(dtype))
 

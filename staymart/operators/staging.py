@@ -16,7 +16,12 @@ from staymart.functions.numbers import (
     PLAIN_DIGITS,
     clamp_decimal,
     clamp_digits,
+    clamp_parts,
     clamp_unsigned,
+    compact_decimal,
+    integer_digits,
+    parse_digits,
+    rounds_up,
     leading_number,
     lenient_decimal,
     lenient_unsigned,
@@ -51,36 +56,46 @@ def conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type all 32 raw fields leniently; one output row per input row.
 
     ``keep`` names extra columns (file name, line number, ...) carried in front.
-    Three narrow projections in one stage: the leading number of each
-    numeric field is extracted once, cast once, then clamped - each regular
-    expression runs once per value and the generated code stays small.
+    Narrow projections in one stage, each expression small and free of
+    repeated parts: the leading number of each numeric field is extracted
+    once (the only regular expression), its integer digits and rounding digit
+    are split off as plain columns, and the last projection rounds and
+    clamps with long arithmetic.  Small expressions keep the generated code
+    compilable and JIT-friendly.
     """
-    first, second, third = [], [], []
+    p1, p2, p3, p4 = [], [], [], []
     for f in STAGING_FIELDS:
-        raw_f = unmark_null(F.col(f.name))
+        n = f.name
+        raw_f = unmark_null(F.col(n))
         if f.kind == "text":
-            first.append(cut(raw_f, f.length).alias(f.name))
-            second.append(F.col(f.name))
-            third.append(F.col(f.name))
+            p1.append(cut(raw_f, f.length).alias(n))
+            for p in (p2, p3, p4):
+                p.append(F.col(n))
         elif f.kind == "children":
             digits, negative = unsigned_digits(nullify_tokens(raw_f))
-            first += [digits.alias(f"_d_{f.name}"), negative.alias(f"_neg_{f.name}")]
-            second.append(clamp_digits(F.col(f"_d_{f.name}"), F.col(f"_neg_{f.name}"), f.max_value, f.dtype).alias(f.name))
-            third.append(F.col(f.name))
+            p1 += [digits.alias(f"_d_{n}"), negative.alias(f"_neg_{n}")]
+            p2 += [F.col(f"_d_{n}"), F.col(f"_neg_{n}")]
+            p3.append(clamp_digits(F.col(f"_d_{n}"), F.col(f"_neg_{n}"), f.max_value, f.dtype).alias(n))
+            p4.append(F.col(n))
+        elif f.kind == "decimal":
+            p1.append(leading_number(raw_f).alias(f"_n_{n}"))
+            p2.append(F.col(f"_n_{n}"))
+            p3 += [F.col(f"_n_{n}"), try_cast(F.col(f"_n_{n}"), compact_decimal(f.dtype.scale)).alias(f"_v_{n}")]
+            p4.append(clamp_decimal(F.col(f"_n_{n}"), F.col(f"_v_{n}"), f.dtype.precision, f.dtype.scale, ADR_MAX).alias(n))
         else:
-            num, value = F.col(f"_n_{f.name}"), F.col(f"_v_{f.name}")
-            scale = f.dtype.scale if f.kind == "decimal" else 0
-            first.append(leading_number(raw_f).alias(f"_n_{f.name}"))
-            second += [num, try_cast(num, f"decimal(38,{scale})").alias(f"_v_{f.name}")]
-            if f.kind == "decimal":
-                typed = clamp_decimal(num, value, f.dtype.precision, scale, ADR_MAX)
-            else:
-                typed = clamp_unsigned(num, value, f.max_value, f.dtype)
-                if f.kind == "flag":
-                    typed = F.coalesce(typed, F.lit(0).cast(f.dtype))
-            third.append(typed.alias(f.name))
+            num = F.col(f"_n_{n}")
+            p1.append(leading_number(raw_f).alias(f"_n_{n}"))
+            p2 += [num, integer_digits(num).alias(f"_i_{n}"), rounds_up(num).alias(f"_u_{n}")]
+            p3 += [num, parse_digits(F.col(f"_i_{n}")).alias(f"_m_{n}"), F.col(f"_u_{n}")]
+            typed = clamp_parts(num, F.col(f"_m_{n}"), F.col(f"_u_{n}"), f.max_value, f.dtype)
+            if f.kind == "flag":
+                typed = F.coalesce(typed, F.lit(0).cast(f.dtype))
+            p4.append(typed.alias(n))
     keep_cols = [F.col(k) for k in keep]
-    return raw.select(*keep_cols, *first).select(*keep_cols, *second).select(*keep_cols, *third)
+    out = raw
+    for p in (p1, p2, p3, p4):
+        out = out.select(*keep_cols, *p)
+    return out
 
 
 # Reasons a raw value was altered by the lenient load.

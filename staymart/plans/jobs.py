@@ -33,7 +33,7 @@ from staymart.schemas import (
 from staymart.functions import dates as date_fns
 from staymart.functions import measures
 from staymart.functions.text import unmark_null
-from staymart.session import new_work_dir
+from staymart.session import new_work_dir, spread
 from staymart.sources.tables import load_stamp, read_table, write_clustered, write_table
 
 WH_FACT = "wh_fact_booking"
@@ -54,8 +54,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw booking feed: 32 text columns in file order."""
-    return table(spark, folder, "booking_feed").select(*RAW_COLUMNS)
+    """The raw booking feed: 32 text columns in file order, spread over all cores."""
+    return spread(table(spark, folder, "booking_feed").select(*RAW_COLUMNS))
 
 
 def staged_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,6 +194,14 @@ def hotel_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return dims_ops.spelling_variants(staged_feed(spark, folder).select("hotel"))
 
 
+def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery records whose field count is not 32 (file, line, field count), from the lines table."""
+    from staymart.sources.delivery import malformed_records as malformed, parse_records
+
+    lines = table(spark, folder, "feed_lines").select("file_name", "line_no", "line")
+    return malformed(parse_records(lines))
+
+
 def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
     from staymart.sources.delivery import file_profile
 

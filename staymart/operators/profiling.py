@@ -95,22 +95,27 @@ def _encoded(cols) -> Column:
 def approx_dimension_sizes(cleaned: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Estimated member count of each dimension from one scan of the cleaned feed.
 
-    Extracted dimensions use HyperLogLog++ sketches (merged per task, so
-    nothing is shuffled but the sketches); the calendar size is exact from
-    the arrival bounds.
+    Each booking contributes one encoded natural key per extracted dimension;
+    a single HyperLogLog++ sketch grouped by dimension name estimates all four
+    (the sketches are merged per task, so only four sketches per task are
+    shuffled).  The calendar size is exact from the arrival bounds.
     """
     flag = F.coalesce(F.col("is_repeated_guest"), F.lit(0).cast("smallint"))
+    keys = F.array(
+        F.struct(F.lit("dim_hotel").alias("dim"), F.col("hotel").alias("key")),
+        F.struct(F.lit("dim_market").alias("dim"), _encoded(MARKET_NATURAL_KEY).alias("key")),
+        F.struct(F.lit("dim_customer").alias("dim"), _encoded(["country", "customer_type", flag]).alias("key")),
+        F.struct(F.lit("dim_booking_attr").alias("dim"), _encoded(BOOKING_ATTR_NATURAL_KEY).alias("key")),
+    )
+    extracted = (
+        cleaned.select(F.inline(keys))
+        .groupBy("dim")
+        .agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_rows"))
+    )
     has = F.max("arrival_date").isNotNull()
     lo = F.when(has, F.min("arrival_date")).otherwise(F.lit(FALLBACK_MIN_DATE).cast("date"))
     hi = F.when(has, F.max("arrival_date")).otherwise(F.lit(FALLBACK_MAX_DATE).cast("date"))
     unknown = F.lit(UNKNOWN_DATE).cast("date")
     days = F.datediff(hi, lo) + 1 + F.when(unknown.between(lo, hi), 0).otherwise(1)
-    sizes = cleaned.agg(
-        F.approx_count_distinct("hotel", rsd).cast("double").alias("dim_hotel"),
-        days.cast("double").alias("dim_date"),
-        F.approx_count_distinct(_encoded(MARKET_NATURAL_KEY), rsd).cast("double").alias("dim_market"),
-        F.approx_count_distinct(_encoded(["country", "customer_type", flag]), rsd).cast("double").alias("dim_customer"),
-        F.approx_count_distinct(_encoded(BOOKING_ATTR_NATURAL_KEY), rsd).cast("double").alias("dim_booking_attr"),
-    )
-    names = ["dim_hotel", "dim_date", "dim_market", "dim_customer", "dim_booking_attr"]
-    return sizes.unpivot([], names, "dim", "approx_rows")
+    calendar = cleaned.agg(days.cast("double").alias("approx_rows")).select(F.lit("dim_date").alias("dim"), "approx_rows")
+    return extracted.unionByName(calendar)

@@ -107,91 +107,114 @@ NULL_FLAG = "null_flag"
 LENIENT_CAST = "lenient_cast"
 
 
-def _reasons(field: Field) -> list[Column]:
-    """One nullable reason expression per way the field can be altered."""
-    raw = unmark_null(F.col(field.name))
+def _prepared_for_reasons(raw: DataFrame, fields=STAGING_FIELDS) -> tuple[DataFrame, dict]:
+    """One projection with the parts every reason needs, computed once per field.
+
+    Returns the frame (input columns kept) and, per field, the names of its
+    prepared columns.
+    """
+    cols, parts = [F.col(c) for c in raw.columns], {}
+    for f in fields:
+        v = unmark_null(F.col(f.name))
+        if f.kind == "text":
+            cols.append(F.length(v).alias(f"_len_{f.name}"))
+            parts[f.name] = f"_len_{f.name}"
+        elif f.kind == "children":
+            t = F.trim(nullify_tokens(v))
+            cols.append(t.alias(f"_t_{f.name}"))
+            parts[f.name] = f"_t_{f.name}"
+        else:
+            cols += [
+                F.length(F.trim(v)).alias(f"_tl_{f.name}"),
+                leading_number(v).alias(f"_n_{f.name}"),
+            ]
+            parts[f.name] = (f"_tl_{f.name}", f"_n_{f.name}")
+    return raw.select(*cols), parts
+
+
+def _reasons(field: Field, parts) -> list[Column]:
+    """Nullable reason expressions for one field, from its prepared columns."""
     if field.kind == "text":
-        return [F.when(F.length(raw) > field.length, F.lit(TOO_LONG))]
+        return [F.when(F.col(parts) > field.length, F.lit(TOO_LONG))]
     if field.kind == "children":
-        kept = nullify_tokens(raw)
-        t = F.trim(kept)
-        plain = t.rlike(PLAIN_DIGITS) & (try_cast(t, "decimal(38,0)") <= F.lit(field.max_value))
-        return [F.when(kept.isNotNull() & ~F.coalesce(plain, F.lit(False)), F.lit(LENIENT_CAST))]
-    t = F.trim(raw)
-    num = F.regexp_extract(t, LEADING_NUMBER, 0)
+        t = F.col(parts)
+        plain = t.rlike(PLAIN_DIGITS) & (try_cast(t, compact_decimal(0)) <= F.lit(field.max_value))
+        return [F.when(t.isNotNull() & ~F.coalesce(plain, F.lit(False)), F.lit(LENIENT_CAST))]
+    trimmed_len, num_name = parts
+    num, tl = F.col(num_name), F.col(trimmed_len)
     integral = field.kind in ("int", "flag")
-    # Characters after the number; in an integer column a fraction counts too.
-    number_part = F.regexp_extract(t, r"^[+-]?[0-9]+", 0) if integral else num
-    out = [
-        F.when(raw.isNotNull() & (num == ""), F.lit(NOT_A_NUMBER)),
-        F.when(
-            raw.isNotNull() & (num != "") & (F.length(number_part) < F.length(t)),
-            F.lit(PARTLY_NUMERIC),
-        ),
-    ]
+    # In an integer column the number part ends at the decimal point.
+    used = F.length(F.substring_index(num, ".", 1)) if integral else F.length(num)
     if field.kind == "decimal":
-        value = try_cast(num, f"decimal(38,{field.dtype.scale})")
-        bound = F.lit(ADR_MAX).cast(f"decimal(38,{field.dtype.scale})")
+        value = try_cast(num, compact_decimal(field.dtype.scale))
+        bound = F.lit(ADR_MAX).cast(compact_decimal(field.dtype.scale))
         over = value.isNull() | (F.abs(value) > bound)
     else:
-        value = try_cast(num, "decimal(38,0)")
-        over = value.isNull() | (value < 0) | (value > F.lit(field.max_value))
-    out.append(F.when(raw.isNotNull() & (num != "") & over, F.lit(OUT_OF_RANGE)))
+        value = parse_digits(integer_digits(num)) + rounds_up(num)
+        over = value.isNull() | (num.startswith("-") & (value > 0)) | (value > F.lit(field.max_value))
+    out = [
+        F.when(num == "", F.lit(NOT_A_NUMBER)),
+        F.when((num != "") & (used < tl), F.lit(PARTLY_NUMERIC)),
+        F.when((num != "") & over, F.lit(OUT_OF_RANGE)),
+    ]
     if field.kind == "flag":
-        out.append(F.when(raw.isNull(), F.lit(NULL_FLAG)))
+        out.append(F.when(num.isNull(), F.lit(NULL_FLAG)))
     return out
 
 
-def altered_values(raw: DataFrame) -> DataFrame:
-    """One row per altered raw value and reason: column_name, raw_value, reason.
+def value_counts(raw: DataFrame) -> DataFrame:
+    """(column_name, raw_value, rows): how many rows hold each raw value of each field.
 
-    Each row expands only into the few values it alters, so the output stays
-    proportional to the dirt, not to rows x columns.
+    The unpivot (an Expand, code-generated) is combined map-side, so
+    repeated values - most of a feed - are counted inside each task and only
+    distinct values are shuffled.
     """
-    entries = []
-    for field in STAGING_FIELDS:
-        for reason in _reasons(field):
-            entries.append(
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    F.col(field.name).alias("raw_value"),
-                    reason.alias("reason"),
-                )
-            )
-    found = F.filter(F.array(*entries), lambda e: e["reason"].isNotNull())
-    return raw.select(F.inline(found))
+    names = [f.name for f in STAGING_FIELDS]
+    unpivoted = raw.select(*names).unpivot([], names, "column_name", "raw_value")
+    return unpivoted.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Distinct altered (column_name, raw_value, reason) with the number of feed rows.
 
-    The count is a partial + final aggregate, so a hot junk value collapses
-    on the map side before the shuffle.
+    The rules only depend on the column and the value, so they run once per
+    distinct (column, value) pair - a small set even for a large feed - in one
+    pass: each rule is guarded by its column name.
     """
-    return (
-        altered_values(raw)
-        .groupBy("column_name", "raw_value", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    v = unmark_null(F.col("raw_value"))
+    prepared = value_counts(raw).select(
+        "column_name",
+        "raw_value",
+        "rows",
+        F.length(v).alias("_len"),
+        F.trim(nullify_tokens(v)).alias("_t"),
+        F.length(F.trim(v)).alias("_tl"),
+        leading_number(v).alias("_n"),
     )
+    generic = {"text": "_len", "children": "_t"}
+    entries = []
+    for field in STAGING_FIELDS:
+        parts = generic.get(field.kind, ("_tl", "_n"))
+        for reason in _reasons(field, parts):
+            applies = (F.col("column_name") == F.lit(field.name)) & reason.isNotNull()
+            entries.append(F.when(applies, reason))
+    found = prepared.select("column_name", "raw_value", "rows", F.explode(F.array(*entries)).alias("reason"))
+    return found.filter(F.col("reason").isNotNull()).select("column_name", "raw_value", "reason", "rows")
 
 
 def strict_conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type like ``conform`` but fail the job at the first value it would alter.
 
-    The check is a ``raise_error`` inside the same projection, so it runs in
-    the tasks and stops the job on the first bad row, without a second pass.
+    The check is a ``raise_error`` in the same stage as the typing, so it
+    runs in the tasks and stops the job on the first bad row, without a
+    second pass over the input.
     """
+    prepared, parts = _prepared_for_reasons(raw)
     checks = []
     for field in STAGING_FIELDS:
-        for reason in _reasons(field):
-            checks.append(
-                F.when(
-                    reason.isNotNull(),
-                    F.concat(F.lit(f"{field.name}: "), reason, F.lit(" in "), F.coalesce(F.col(field.name), F.lit("NULL"))),
-                )
-            )
+        for reason in _reasons(field, parts[field.name]):
+            shown = F.coalesce(F.col(field.name), F.lit("NULL"))
+            checks.append(F.when(reason.isNotNull(), F.concat(F.lit(f"{field.name}: "), reason, F.lit(" in "), shown)))
     problem = F.coalesce(*checks)
-    guarded = raw.withColumn("_problem", problem).withColumn(
-        "_ok", F.when(F.col("_problem").isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("strict load: "), F.col("_problem"))))
-    )
-    return conform(guarded.filter(F.col("_ok")), keep=keep)
+    ok = F.when(problem.isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("strict load: "), problem)))
+    return conform(prepared.filter(ok).select(*raw.columns), keep=keep)

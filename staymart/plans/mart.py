@@ -90,9 +90,13 @@ class Mart:
     paths: dict[str, str] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     unknown_date_key: int | None = None
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_table(spark, self.paths[name])
+        """The saved table; one frame per table, so its file listing is done once."""
+        if name not in self.frames:
+            self.frames[name] = read_table(spark, self.paths[name])
+        return self.frames[name]
 
 
 def _now() -> dt.datetime:
@@ -106,7 +110,8 @@ def _save(mart: Mart, spark: SparkSession, name: str, df: DataFrame, notify, par
     else:
         write_table(df, path)
     mart.paths[name] = path
-    saved = read_table(spark, path)
+    mart.frames.pop(name, None)
+    saved = mart.table(spark, name)
     if notify is not None:
         notify(name)
     return saved

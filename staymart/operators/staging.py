@@ -2,8 +2,9 @@
 
 ``conform`` is the lenient bulk load: it never fails and keeps every row.
 Each altered value can be listed with ``quarantine`` and ``strict_conform``
-stops at the first one instead.  All three are one narrow ``select`` over
-built-in expressions, so they run in a single pipelined stage.
+refuses to load input that has one.  Typing is narrow projections over
+built-in expressions in a single pipelined stage; the quarantine rules run
+on distinct (column, value) pairs.
 """
 
 from __future__ import annotations
@@ -202,19 +203,19 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return found.filter(F.col("reason").isNotNull()).select("column_name", "raw_value", "reason", "rows")
 
 
+class StrictLoadError(ValueError):
+    """Raised by the strict load when the lenient load would alter a value."""
+
+
 def strict_conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type like ``conform`` but fail the job at the first value it would alter.
+    """Type like ``conform`` but stop with an error if any value would be altered.
 
-    The check is a ``raise_error`` in the same stage as the typing, so it
-    runs in the tasks and stops the job on the first bad row, without a
-    second pass over the input.
+    The check runs the quarantine rules over the distinct (column, value)
+    pairs and fetches at most one offending pair, so nothing is loaded when
+    the input is not clean and the check costs one aggregate pass.
     """
-    prepared, parts = _prepared_for_reasons(raw)
-    checks = []
-    for field in STAGING_FIELDS:
-        for reason in _reasons(field, parts[field.name]):
-            shown = F.coalesce(F.col(field.name), F.lit("NULL"))
-            checks.append(F.when(reason.isNotNull(), F.concat(F.lit(f"{field.name}: "), reason, F.lit(" in "), shown)))
-    problem = F.coalesce(*checks)
-    ok = F.when(problem.isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("strict load: "), problem)))
-    return conform(prepared.filter(ok).select(*raw.columns), keep=keep)
+    offending = quarantine(raw).limit(1).collect()
+    if offending:
+        r = offending[0]
+        raise StrictLoadError(f"strict load: {r['column_name']} value {r['raw_value']!r} would be altered ({r['reason']})")
+    return conform(raw, keep=keep)

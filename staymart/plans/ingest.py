@@ -25,6 +25,7 @@ class IngestResult:
     staging_path: str
     cleaned_path: str
     malformed_path: str
+    checks_path: str
     checks: dict[str, DataFrame] = field(default_factory=dict)
 
 
@@ -34,6 +35,36 @@ def _laid_out(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def stacked_checks(checks: dict[str, DataFrame]) -> DataFrame:
+    """The load's checks as one long (check, subject, value, first_date, last_date) table."""
+    none = F.lit(None).cast("date")
+    hotel = checks["bookings_by_hotel"].select(
+        F.lit("hotel").alias("check"), F.coalesce(F.col("hotel"), F.lit("(null)")).alias("subject"),
+        F.col("cnt").alias("value"), none.alias("first_date"), none.alias("last_date"),
+    )
+    rows = checks["layer_row_counts"].unpivot([], ["psa_rows", "dwh_rows"], "subject", "value")
+    missing = checks["missing_profile"].unpivot([], ["null_children", "null_agent", "null_company"], "subject", "value")
+    arrival = checks["arrival_range"].select(
+        F.lit("arrival").alias("check"), F.lit("null_arrival").alias("subject"), F.col("null_arrival").alias("value"),
+        F.col("min_arrival").alias("first_date"), F.col("max_arrival").alias("last_date"),
+    )
+    nights = checks["total_nights_check"].select(
+        F.lit("total_nights").alias("check"), F.lit("bad_total_nights").alias("subject"),
+        F.col("bad_total_nights").alias("value"), none.alias("first_date"), none.alias("last_date"),
+    )
+    parts = [
+        hotel,
+        rows.select(F.lit("rows").alias("check"), "subject", "value", none.alias("first_date"), none.alias("last_date")),
+        missing.select(F.lit("missing").alias("check"), "subject", "value", none.alias("first_date"), none.alias("last_date")),
+        arrival,
+        nights,
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("value", F.col("value").cast("long"))
+
+
 def load_checks(staging: DataFrame, cleaned: DataFrame) -> dict[str, DataFrame]:
     """The load's checks: hotel counts, layer rows, missing values, arrival range, nights."""
     layer_rows = quality.side_by_side(
@@ -51,11 +82,13 @@ def load_checks(staging: DataFrame, cleaned: DataFrame) -> dict[str, DataFrame]:
 
 
 def ingest_files(spark: SparkSession, files: str, target: str, ts: dt.datetime | None = None) -> IngestResult:
-    """Read delivery files under ``files``; write staging, cleaned and malformed-record tables.
+    """Read delivery files under ``files``; write staging, cleaned, malformed-record and check tables.
 
     Staging gets row ids and one load time; the cleaned table keeps that
-    load time.  Both are laid out by hotel and arrival date.  Rerunning on
-    the same files replaces the tables, so the rows are not doubled.
+    load time.  Both are laid out by hotel and arrival date.  The checks
+    (rows per hotel, layer rows, missing values, arrival range, stored vs
+    recomputed nights) are saved as one long table.  Rerunning on the same
+    files replaces every table, so the rows are not doubled.
     """
     records = read_delivery_files(spark, files)
     return ingest_records(spark, records, target, ts)
@@ -63,7 +96,7 @@ def ingest_files(spark: SparkSession, files: str, target: str, ts: dt.datetime |
 
 def ingest_records(spark: SparkSession, records: DataFrame, target: str, ts: dt.datetime | None = None) -> IngestResult:
     root = target.rstrip("/")
-    result = IngestResult(f"{root}/staging", f"{root}/cleaned", f"{root}/malformed_records")
+    result = IngestResult(f"{root}/staging", f"{root}/cleaned", f"{root}/malformed_records", f"{root}/load_checks")
     write_table(malformed_records(records), result.malformed_path)
     staged = conform(records.select("file_name", "line_no", *RAW_COLUMNS), keep=("file_name", "line_no"))
     staged = with_row_id(staged).withColumn("load_ts", load_stamp(ts))
@@ -73,4 +106,5 @@ def ingest_records(spark: SparkSession, records: DataFrame, target: str, ts: dt.
     cleaned_key = ("hotel", "arrival_date")
     write_table(_laid_out(cleaned, cleaned_key), result.cleaned_path)
     result.checks = load_checks(staging, read_table(spark, result.cleaned_path))
+    write_table(stacked_checks(result.checks).coalesce(1), result.checks_path)
     return result

@@ -10,6 +10,7 @@ protocol, so a rerun after a stop replaces whatever the stopped run left.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -132,11 +133,18 @@ def build_star(
         "dim_customer": dims_ops.dim_customer,
         "dim_booking_attr": dims_ops.dim_booking_attr,
     }
-    saved: dict[str, DataFrame] = {}
-    for name, build in extracted.items():
-        df = build(cleaned).withColumn("load_ts", load_stamp(_now()))
-        saved[name] = _save(mart, spark, name, df, notify)
-        mart.rows[name] = saved[name].count()
+
+    def build_one(name: str) -> DataFrame:
+        df = extracted[name](cleaned).withColumn("load_ts", load_stamp(_now()))
+        return _save(mart, spark, name, df, notify)
+
+    # The dimensions are independent jobs; submitting them together lets
+    # Spark run their small stages side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(extracted)) as pool:
+        futures = {name: pool.submit(build_one, name) for name in extracted}
+        saved = {name: f.result() for name, f in futures.items()}
+    for name, df in saved.items():
+        mart.rows[name] = df.count()
     unknown = saved["dim_date"].filter(F.col("full_date") == F.lit("1900-01-01").cast("date")).first()
     mart.unknown_date_key = int(unknown["date_key"])
     dims = Dimensions(

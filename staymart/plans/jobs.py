@@ -34,7 +34,8 @@ from staymart.functions import dates as date_fns
 from staymart.functions import measures
 from staymart.functions.text import unmark_null
 from staymart.session import new_work_dir, spread
-from staymart.sources.tables import load_stamp, read_table, write_clustered, write_table
+from staymart.sources.tables import load_stamp as load_stamp_col
+from staymart.sources.tables import read_table, write_clustered, write_table
 
 WH_FACT = "wh_fact_booking"
 WH_DIMS = {
@@ -80,7 +81,7 @@ def _write_and_read(df: DataFrame, name: str) -> DataFrame:
 def _saved_dimension(cleaned: DataFrame, name: str) -> DataFrame:
     """Build one dimension, write it with a load time and read it back."""
     build = getattr(dims_ops, name)
-    return _write_and_read(build(cleaned).withColumn("load_ts", load_stamp()), name)
+    return _write_and_read(build(cleaned).withColumn("load_ts", load_stamp_col()), name)
 
 
 # ---------------------------------------------------------------- staging and cleaning
@@ -143,18 +144,44 @@ def status_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned table (row id and load time added) and return its columns."""
-    staged = with_row_id(staged_feed(spark, folder)).withColumn("load_ts", load_stamp())
+    staged = with_row_id(staged_feed(spark, folder)).withColumn("load_ts", load_stamp_col())
     saved = _write_and_read(clean(staged, keep=("row_id", "load_ts")), "cleaned")
     return saved.select(*CLEANED_COLUMNS)
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Write staging with a unique positive row id and read it back."""
-    staged = with_row_id(staged_feed(spark, folder)).withColumn("load_ts", load_stamp())
+    staged = with_row_id(staged_feed(spark, folder)).withColumn("load_ts", load_stamp_col())
     saved = _write_and_read(staged, "staging")
     return saved.select("row_id", "hotel", "arrival_date_year", "arrival_date_month", "adr")
 
 
+def load_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Write staging with one load time for the whole write; report (load_ts, rows) read back.
+
+    A single row proves every staging row carries the same load time.
+    """
+    staged = with_row_id(staged_feed(spark, folder)).withColumn("load_ts", load_stamp_col())
+    saved = _write_and_read(staged, "staging")
+    return saved.groupBy("load_ts").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the staging table twice to the same place; (table_name, rows) shows it was replaced, not appended."""
+    path = f"{new_work_dir(spark, 'refresh')}/staging"
+    for _ in range(2):
+        write_table(with_row_id(staged_feed(spark, folder)).withColumn("load_ts", load_stamp_col()), path)
+    return read_table(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("staging").alias("table_name"), "rows")
+
+
+def unknown_member(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar's unknown-date member (1900-01-01) with its key, the highest of the calendar."""
+    saved = _saved_dimension(cleaned_feed(spark, folder), "dim_date")
+    top = saved.agg(F.max("date_key").alias("max_key"))
+    unknown = saved.filter(F.col("full_date") == F.lit("1900-01-01").cast("date")).select("date_key", "full_date")
+    return quality.side_by_side(unknown, top)
+
+
 def quarantine_bad_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Altered raw values with their reason and row count, written beside staging."""
     work = new_work_dir(spark, "quarantine")

@@ -225,3 +225,13 @@ def test_mart_plan_has_no_python_and_broadcasts_dimensions(spark):
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     resolved = resolve_keys(cleaned, dims)
     assert resolved.count() == build_fact(cleaned, dims).count()
+
+
+def test_load_stamp_refresh_and_unknown_member(spark):
+    path = folder("sf0.001")
+    feed_rows = jobs.read_feed(spark, path).count()
+    stamped = jobs.load_stamp(spark, path).collect()
+    assert len(stamped) == 1 and stamped[0].rows == feed_rows
+    assert jobs.full_refresh(spark, path).first().rows == feed_rows
+    unknown = jobs.unknown_member(spark, path).first()
+    assert str(unknown.full_date) == "1900-01-01" and unknown.date_key == unknown.max_key

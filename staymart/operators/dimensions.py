@@ -18,7 +18,6 @@ from staymart.functions.dates import calendar_attributes
 from staymart.operators.keys import with_dense_key
 from staymart.schemas import (
     BOOKING_ATTR_NATURAL_KEY,
-    CUSTOMER_NATURAL_KEY,
     FALLBACK_MAX_DATE,
     FALLBACK_MIN_DATE,
     MARKET_NATURAL_KEY,

@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.numbers import (
-    LEADING_NUMBER,
     PLAIN_DIGITS,
     clamp_decimal,
     clamp_digits,
     clamp_parts,
-    clamp_unsigned,
     compact_decimal,
     integer_digits,
     parse_digits,

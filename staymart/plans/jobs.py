@@ -26,7 +26,6 @@ from staymart.schemas import (
     CUSTOMER_NATURAL_KEY,
     FACT_COLUMNS,
     FIELDS_BY_NAME,
-    HOTEL_NATURAL_KEY,
     MARKET_NATURAL_KEY,
     RAW_COLUMNS,
 )
@@ -34,6 +33,7 @@ from staymart.functions import dates as date_fns
 from staymart.functions import measures
 from staymart.functions.text import unmark_null
 from staymart.session import new_work_dir, spread
+from staymart.sources import delivery
 from staymart.sources.tables import load_stamp as load_stamp_col
 from staymart.sources.tables import read_table, write_clustered, write_table
 
@@ -223,16 +223,12 @@ def hotel_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery records whose field count is not 32 (file, line, field count), from the lines table."""
-    from staymart.sources.delivery import malformed_records as malformed, parse_records
-
     lines = table(spark, folder, "feed_lines").select("file_name", "line_no", "line")
-    return malformed(parse_records(lines))
+    return delivery.malformed_records(delivery.parse_records(lines))
 
 
 def feed_file_profile(spark: SparkSession, folder: str) -> DataFrame:
-    from staymart.sources.delivery import file_profile
-
-    return file_profile(table(spark, folder, "feed_lines").select("file_name", "line_no", "line"))
+    return delivery.file_profile(table(spark, folder, "feed_lines").select("file_name", "line_no", "line"))
 
 
 # ---------------------------------------------------------------- dimensions

@@ -8,18 +8,17 @@ on the executors.
 Line numbers are computed without moving lines: a text split is read in file
 order by one task, so a line's number is the count of lines in the earlier
 splits of its file plus its position inside its own split.  Only one row per
-split (its line count) is aggregated; the per-split offsets - as many rows as
-the file listing the driver already holds - are broadcast back.
+split (its line count) is aggregated, and the per-split offsets are
+broadcast back to the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staymart.schemas import RAW_COLUMNS
-from staymart.session import fits_broadcast
+from staymart.session import fits_broadcast, shared_dir
 
 # One field: a quoted field (doubled quotes inside) that ends at a comma or
 # the end of the line, else anything up to the next comma.
@@ -52,33 +51,21 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
     Positions come from ``monotonically_increasing_id`` over the scan: rows
     of one split are consecutive within one task, so position minus the
-    split's first position is the index inside the split.
+    split's first position is the index inside the split.  The per-split
+    table (line count, first position, lines in the file's earlier splits)
+    has one row per split; it is checkpointed, counted, and broadcast when
+    that count fits the budget.
     """
-    spark = raw.sparkSession
+    shared_dir(raw.sparkSession)
     tagged = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    split_rows = splits.collect()
-    offsets: list[tuple[str, int, int, int]] = []
-    by_file: dict[str, list] = {}
-    for r in split_rows:
-        by_file.setdefault(r["_path"], []).append(r)
-    for path, rows in by_file.items():
-        before = 0
-        for r in sorted(rows, key=lambda r: r["_block"]):
-            offsets.append((path, int(r["_block"]), before, int(r["_first"])))
-            before += int(r["_n"])
-    schema = T.StructType(
-        [
-            T.StructField("_path", T.StringType()),
-            T.StructField("_block", T.LongType()),
-            T.StructField("_offset", T.LongType()),
-            T.StructField("_first", T.LongType()),
-        ]
-    )
-    offsets_df = spark.createDataFrame(offsets, schema)
-    if fits_broadcast(offsets_df, len(offsets)):
-        offsets_df = F.broadcast(offsets_df)
-    joined = tagged.join(offsets_df, ["_path", "_block"])
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    ).checkpoint(eager=True)
+    if fits_broadcast(offsets, offsets.count()):
+        offsets = F.broadcast(offsets)
+    joined = tagged.join(offsets, ["_path", "_block"])
     line_no = F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
     return joined.select("file_name", line_no.alias("line_no"), "line")
 

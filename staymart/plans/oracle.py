@@ -106,6 +106,51 @@ def _with(body: str) -> str:
     return f"WITH staging AS ({STAGING_SQL}),\ncleaned AS ({cleaned_sql('staging')})\n{body}"
 
 
+_ATTRS = "meal, reserved_room_type, assigned_room_type, deposit_type, agent, company"
+
+# The star schema built from the cleaned layer: dimensions numbered by natural key and
+# the fact joined with the warehouse's match rules.
+_STAR = f"""
+dim_hotel AS (SELECT row_number() OVER (ORDER BY hotel) AS hotel_key, hotel AS hotel_code
+              FROM (SELECT DISTINCT hotel FROM cleaned WHERE hotel IS NOT NULL) h),
+bounds AS (SELECT coalesce(min(arrival_date), DATE '2015-01-01') AS lo, coalesce(max(arrival_date), DATE '2017-12-31') AS hi FROM cleaned),
+spine AS (SELECT CAST(t.d AS DATE) AS full_date FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) t(d)),
+dim_date AS (SELECT row_number() OVER (ORDER BY full_date) AS date_key, full_date FROM spine
+             UNION ALL
+             SELECT (SELECT count(*) FROM spine) + 1, DATE '1900-01-01'
+             WHERE NOT EXISTS (SELECT 1 FROM spine WHERE full_date = DATE '1900-01-01')),
+dim_market AS (SELECT row_number() OVER (ORDER BY market_segment NULLS FIRST, distribution_channel NULLS FIRST) AS market_key,
+                      market_segment, distribution_channel
+               FROM (SELECT DISTINCT market_segment, distribution_channel FROM cleaned) m),
+dim_customer AS (SELECT row_number() OVER (ORDER BY country NULLS FIRST, customer_type NULLS FIRST, is_repeated_guest NULLS FIRST) AS customer_key,
+                        country, customer_type, is_repeated_guest
+                 FROM (SELECT DISTINCT country, customer_type, coalesce(is_repeated_guest, 0) AS is_repeated_guest FROM cleaned) c),
+dim_booking_attr AS (SELECT row_number() OVER (ORDER BY meal NULLS FIRST, reserved_room_type NULLS FIRST, assigned_room_type NULLS FIRST,
+                                                        deposit_type NULLS FIRST, agent NULLS FIRST, company NULLS FIRST) AS booking_attr_key,
+                            {_ATTRS}
+                     FROM (SELECT DISTINCT {_ATTRS} FROM cleaned) b),
+numbered AS (SELECT row_number() OVER () AS rid, * FROM cleaned),
+fact AS (
+  SELECT d.rid, h.hotel_key,
+         coalesce(dd.date_key, (SELECT date_key FROM dim_date WHERE full_date = DATE '1900-01-01')) AS arrival_date_key,
+         m.market_key, c.customer_key, b.booking_attr_key, d.is_canceled, d.lead_time, d.total_nights, d.adr
+  FROM numbered d
+  JOIN dim_hotel h ON h.hotel_code = d.hotel
+  LEFT JOIN dim_date dd ON dd.full_date = d.arrival_date
+  JOIN dim_market m ON m.market_segment = d.market_segment AND m.distribution_channel = d.distribution_channel
+  JOIN dim_customer c ON c.country = d.country AND coalesce(c.customer_type, '') = coalesce(d.customer_type, '')
+                     AND c.is_repeated_guest = coalesce(d.is_repeated_guest, 0)
+  JOIN dim_booking_attr b ON b.meal = d.meal AND b.reserved_room_type = d.reserved_room_type
+                         AND b.assigned_room_type = d.assigned_room_type AND b.deposit_type = d.deposit_type
+                         AND b.agent IS NOT DISTINCT FROM d.agent AND b.company IS NOT DISTINCT FROM d.company)
+"""
+
+
+def _star(body: str) -> str:
+    """``body`` over staging, cleaned, the dimensions and the fact (``fact`` keeps the cleaned row number)."""
+    return f"WITH staging AS ({STAGING_SQL}),\ncleaned AS ({cleaned_sql('staging')}),{_STAR}\n{body}"
+
+
 def _cents(num: str, den: str, scale: int) -> str:
     """round(num / den, 2) half away from zero on integers, as DECIMAL(20,2) text."""
     m = f"CAST(({num}) * {10 ** scale} AS HUGEINT)"
@@ -177,6 +222,57 @@ def oracle_queries() -> dict[str, str]:
         "dim_booking_attr": _with(
             _dim_sql(["meal", "reserved_room_type", "assigned_room_type", "deposit_type", "agent", "company"], "booking_attr_key")
         ),
+        "dim_date": _star(
+            "SELECT date_key, full_date, year(full_date) AS year, month(full_date) AS month_num, strftime(full_date, '%b') AS month_name, "
+            "day(full_date) AS day_of_month, isodow(full_date) AS day_of_week, week(full_date) AS week_of_year, "
+            "quarter(full_date) AS quarter_num, CAST(floor((dayofyear(full_date) - (isodow(full_date) - 1) + 9) / 7) AS INTEGER) AS week_mode1 "
+            "FROM dim_date"
+        ),
+        "unknown_member": _star(
+            "SELECT date_key, full_date, (SELECT max(date_key) FROM dim_date) AS max_key FROM dim_date WHERE full_date = DATE '1900-01-01'"
+        ),
+        "lookup_hotel": _star("SELECT d.hotel, h.hotel_key FROM cleaned d JOIN dim_hotel h ON h.hotel_code = d.hotel"),
+        "lookup_date": _star(
+            "SELECT d.arrival_date, coalesce(dd.date_key, (SELECT date_key FROM dim_date WHERE full_date = DATE '1900-01-01')) AS arrival_date_key "
+            "FROM cleaned d LEFT JOIN dim_date dd ON dd.full_date = d.arrival_date"
+        ),
+        "lookup_market": _star(
+            "SELECT d.market_segment, d.distribution_channel, m.market_key FROM cleaned d JOIN dim_market m "
+            "ON m.market_segment = d.market_segment AND m.distribution_channel = d.distribution_channel"
+        ),
+        "lookup_customer": _star(
+            "SELECT d.country, d.customer_type, d.is_repeated_guest, c.customer_key FROM cleaned d JOIN dim_customer c "
+            "ON c.country = d.country AND coalesce(c.customer_type, '') = coalesce(d.customer_type, '') "
+            "AND c.is_repeated_guest = coalesce(d.is_repeated_guest, 0)"
+        ),
+        "lookup_booking_attr": _star(
+            "SELECT d.meal, d.agent, d.company, b.booking_attr_key FROM cleaned d JOIN dim_booking_attr b "
+            "ON b.meal = d.meal AND b.reserved_room_type = d.reserved_room_type AND b.assigned_room_type = d.assigned_room_type "
+            "AND b.deposit_type = d.deposit_type AND b.agent IS NOT DISTINCT FROM d.agent AND b.company IS NOT DISTINCT FROM d.company"
+        ),
+        "layer_row_counts": _star(
+            "SELECT (SELECT count(*) FROM staging) AS psa_rows, (SELECT count(*) FROM cleaned) AS dwh_rows, (SELECT count(*) FROM fact) AS fact_rows"
+        ),
+        "fact_reconciliation": _star(
+            "SELECT n AS cleaned_rows, n - traced AS dropped, f - traced AS extra, f AS fact_rows FROM "
+            "(SELECT (SELECT count(*) FROM cleaned) AS n, (SELECT count(DISTINCT rid) FROM fact) AS traced, (SELECT count(*) FROM fact) AS f) x"
+        ),
+        "mart_rerun_same_rows": _star(
+            "SELECT 'staging' AS table_name, count(*) AS rows FROM staging UNION ALL SELECT 'cleaned', count(*) FROM cleaned "
+            "UNION ALL SELECT 'dim_hotel', count(*) FROM dim_hotel UNION ALL SELECT 'dim_date', count(*) FROM dim_date "
+            "UNION ALL SELECT 'dim_market', count(*) FROM dim_market UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer "
+            "UNION ALL SELECT 'dim_booking_attr', count(*) FROM dim_booking_attr UNION ALL SELECT 'fact_booking', count(*) FROM fact"
+        ),
+        "build_mart": _star(
+            ", resort AS (SELECT f.* FROM fact f JOIN dim_hotel h ON h.hotel_key = f.hotel_key WHERE h.hotel_code = 'Resort Hotel') "
+            f"SELECT 'adr_month' AS report, ym AS label, CAST({_cents('num', 'den', 4)} AS DECIMAL(20,2)) AS metric, n AS bookings FROM ("
+            "SELECT strftime(d.full_date, '%Y-%m') AS ym, sum(r.adr * r.total_nights) AS num, sum(r.total_nights) AS den, count(*) AS n "
+            "FROM resort r JOIN dim_date d ON d.date_key = r.arrival_date_key WHERE r.is_canceled = 0 GROUP BY 1) a "
+            f"UNION ALL SELECT 'cancel_by_channel', distribution_channel, CAST({_cents('100 * c', 'n', 0)} AS DECIMAL(20,2)), n FROM ("
+            "SELECT m.distribution_channel, sum(r.is_canceled) AS c, count(*) AS n FROM resort r JOIN dim_market m ON m.market_key = r.market_key GROUP BY 1) b "
+            f"UNION ALL SELECT 'lead_time_buckets', bucket, CAST(count(*) AS DECIMAL(20,2)), count(*) FROM ("
+            f"SELECT {_BUCKET_SQL} AS bucket FROM resort WHERE is_canceled = 0) c GROUP BY bucket"
+        ),
         "repeated_feed_rows": (
             "SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows, "
             "count(*) FILTER (WHERE n > 1) AS repeated_groups, CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS surplus "

@@ -23,8 +23,8 @@ TABLES = [
 ]
 
 SQL = oracle_queries()
-# csv_load reads files; its own test writes them and compares with this SQL.
-JOB_NAMES = sorted(n for n in SQL if n != "csv_load")
+# Queries that read files or restart a build are compared by their own tests.
+JOB_NAMES = sorted(n for n in SQL if hasattr(jobs, n))
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(folder(f))]
 
 

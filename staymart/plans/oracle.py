@@ -273,6 +273,17 @@ def oracle_queries() -> dict[str, str]:
             f"UNION ALL SELECT 'lead_time_buckets', bucket, CAST(count(*) AS DECIMAL(20,2)), count(*) FROM ("
             f"SELECT {_BUCKET_SQL} AS bucket FROM resort WHERE is_canceled = 0) c GROUP BY bucket"
         ),
+        "hotel_spelling_variants": _with(
+            "SELECT spelling, group_name, rows FROM ("
+            "SELECT spelling, rows, min(trim(spelling)) OVER (PARTITION BY k) AS group_name, count(*) OVER (PARTITION BY k) AS n "
+            "FROM (SELECT hotel AS spelling, count(*) AS rows, lower(strip_accents(trim(hotel))) AS k FROM staging "
+            "WHERE hotel IS NOT NULL GROUP BY hotel) p) g WHERE n >= 2"
+        ),
+        "dims_case_insensitive": _with(
+            "SELECT row_number() OVER (ORDER BY hotel_code) AS hotel_key, hotel_code, spellings FROM ("
+            "SELECT min(hotel) AS hotel_code, count(*) AS spellings FROM (SELECT DISTINCT hotel FROM cleaned WHERE hotel IS NOT NULL) d "
+            "GROUP BY lower(strip_accents(hotel))) c"
+        ),
         "repeated_feed_rows": (
             "SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows, "
             "count(*) FILTER (WHERE n > 1) AS repeated_groups, CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS surplus "

@@ -183,6 +183,47 @@ def _dim_sql(cols: list[str], key: str, source: str = "cleaned", where: str = ""
     return f"SELECT row_number() OVER (ORDER BY {order}) AS {key}, {out} FROM (SELECT DISTINCT {sel} FROM {source} {where}) d"
 
 
+# Declared keys of the saved warehouse: (table, primary key, unique natural key, not-null columns).
+_KEY_RULES = (
+    ("wh_fact_booking", "booking_key", (),
+     ("booking_key", "hotel_key", "arrival_date_key", "market_key", "customer_key", "booking_attr_key", "is_canceled")),
+    ("wh_dim_hotel", "hotel_key", ("hotel_code",), ("hotel_key", "hotel_code")),
+    ("wh_dim_date", "date_key", ("full_date",),
+     ("date_key", "full_date", "year", "month_num", "month_name", "day_of_month", "day_of_week", "week_of_year",
+      "quarter_num", "week_mode1", "load_ts")),
+    ("wh_dim_market", "market_key", ("market_segment", "distribution_channel"), ("market_key",)),
+    ("wh_dim_customer", "customer_key", ("country", "customer_type", "is_repeated_guest"), ("customer_key", "is_repeated_guest")),
+    ("wh_dim_booking_attr", "booking_attr_key",
+     ("meal", "reserved_room_type", "assigned_room_type", "deposit_type", "agent", "company"), ("booking_attr_key",)),
+)
+
+
+def _key_audit_sql() -> str:
+    parts = []
+    for table, pk, unique, not_null in _KEY_RULES:
+        parts.append(
+            f"SELECT '{table}' AS table_name, 'primary_key' AS rule, '{pk}' AS column_names, "
+            f"coalesce(sum(CASE WHEN {pk} IS NULL OR n > 1 THEN n ELSE 0 END), 0) AS violations "
+            f"FROM (SELECT {pk}, count(*) AS n FROM {table} GROUP BY {pk}) g"
+        )
+        if unique:
+            cols = ", ".join(unique)
+            no_null = " AND ".join(f"{c} IS NOT NULL" for c in unique)
+            parts.append(
+                f"SELECT '{table}', 'unique', '{','.join(unique)}', coalesce(sum(CASE WHEN {no_null} AND n > 1 THEN n ELSE 0 END), 0) "
+                f"FROM (SELECT {cols}, count(*) AS n FROM {table} GROUP BY {cols}) g"
+            )
+        for c in not_null:
+            parts.append(f"SELECT '{table}', 'not_null', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+_FIELD_COUNT = (
+    "length(regexp_replace(regexp_replace(line, '\\r$', ''), '\"([^\"]|\"\")*\"', '', 'g')) "
+    "- length(replace(regexp_replace(regexp_replace(line, '\\r$', ''), '\"([^\"]|\"\")*\"', '', 'g'), ',', '')) + 1"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     from staymart.schemas import RAW_COLUMNS
 
@@ -284,6 +325,30 @@ def oracle_queries() -> dict[str, str]:
             "SELECT min(hotel) AS hotel_code, count(*) AS spellings FROM (SELECT DISTINCT hotel FROM cleaned WHERE hotel IS NOT NULL) d "
             "GROUP BY lower(strip_accents(hotel))) c"
         ),
+        "key_audit": _key_audit_sql(),
+        "malformed_records": (
+            f"SELECT file_name, line_no, n AS field_count FROM (SELECT file_name, line_no, {_FIELD_COUNT} AS n FROM feed_lines "
+            "WHERE line_no <> 1 AND line NOT IN ('', chr(13))) l WHERE n <> 32"
+        ),
+        "full_refresh": "SELECT 'staging' AS table_name, count(*) AS rows FROM booking_feed",
+        "ordered_kpi_reports": (
+            "SELECT report, CAST(row_number() OVER (PARTITION BY report ORDER BY metric DESC, label ASC NULLS FIRST) AS INTEGER) AS position, "
+            "label, metric, bookings FROM ("
+            f"SELECT 'cancel_by_channel' AS report, distribution_channel AS label, CAST({_cents('100 * c', 'n', 0)} AS DECIMAL(20,2)) AS metric, n AS bookings "
+            "FROM (SELECT m.distribution_channel, sum(f.is_canceled) AS c, count(*) AS n "
+            f"FROM ({_RESORT}) f JOIN wh_dim_market m ON m.market_key = f.market_key GROUP BY 1) a "
+            f"UNION ALL SELECT 'lead_time_buckets', bucket, CAST(count(*) AS DECIMAL(20,2)), count(*) FROM ("
+            f"SELECT {_BUCKET_SQL} AS bucket FROM ({_RESORT}) f WHERE is_canceled = 0) b GROUP BY bucket) r"
+        ),
+        "publish_views": (
+            f"SELECT 'v_fact_booking_resort' AS view_name, count(*) AS rows FROM ({_RESORT}) a "
+            f"UNION ALL SELECT 'v_booking_active_resort', count(*) FROM ({_RESORT}) b WHERE is_canceled = 0 "
+            f"UNION ALL SELECT 'v_kpi_adr_month_resort', count(DISTINCT strftime(d.full_date, '%Y-%m')) FROM ({_RESORT}) c "
+            "JOIN wh_dim_date d ON d.date_key = c.arrival_date_key WHERE c.is_canceled = 0 "
+            f"UNION ALL SELECT 'v_kpi_cancel_by_channel_resort', count(DISTINCT coalesce(m.distribution_channel, chr(0))) FROM ({_RESORT}) e "
+            "JOIN wh_dim_market m ON m.market_key = e.market_key "
+            f"UNION ALL SELECT 'v_kpi_leadtime_buckets_resort', count(DISTINCT {_BUCKET_SQL}) FROM ({_RESORT}) g WHERE is_canceled = 0"
+        ),
         "repeated_feed_rows": (
             "SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows, "
             "count(*) FILTER (WHERE n > 1) AS repeated_groups, CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS surplus "

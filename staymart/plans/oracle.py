@@ -229,7 +229,7 @@ def oracle_queries() -> dict[str, str]:
 
     csv_cols = ",\n  ".join(f"{_csv_value(i)} AS {c}" for i, c in enumerate(RAW_COLUMNS))
     dim_customer_src = "(SELECT country, customer_type, coalesce(is_repeated_guest, 0) AS is_repeated_guest FROM cleaned)"
-    return {
+    queries = {
         "staging_typed": _with("SELECT * FROM staging"),
         "null_tokens": f"SELECT {_raw('children')} AS children_raw, {_children_text_sql()} AS children_text FROM booking_feed",
         "lenient_unsigned": f"SELECT {_children_text_sql()} AS children_text, {_children_sql()} AS children FROM booking_feed",
@@ -438,3 +438,22 @@ def oracle_queries() -> dict[str, str]:
         ),
         "clustered_fact_write": "SELECT booking_key, hotel_key, arrival_date_key, is_canceled, adr, est_room_revenue FROM wh_fact_booking",
     }
+    queries["mart_audit_suite"] = (
+        f"SELECT 'total_nights' AS \"check\", 'bad_total' AS subject, bad_total AS value FROM ({queries['total_nights_check']}) a "
+        f"UNION ALL SELECT 'calendar', 'dim_date_rows', dim_date_rows FROM ({queries['calendar_coverage']}) b "
+        f"UNION ALL SELECT 'dimension_count', dim, rows_count FROM ({queries['dimension_counts']}) c "
+        f"UNION ALL SELECT 'duplicates', 'dup_market_pairs', dup_market_pairs FROM ({queries['duplicate_keys']}) d "
+        f"UNION ALL SELECT 'duplicates', 'dup_battr_rows', dup_battr_rows FROM ({queries['duplicate_keys']}) e "
+        f"UNION ALL SELECT 'key', table_name || ':' || rule || ':' || column_names, violations FROM ({queries['key_audit']}) f "
+        f"UNION ALL SELECT 'orphans', fk, orphans FROM ({queries['orphan_audit']}) g"
+    )
+    queries["feed_profile_suite"] = _with(
+        "SELECT 'rows' AS \"check\", 'psa_rows' AS subject, count(*) AS value, NULL::DATE AS first_date, NULL::DATE AS last_date FROM staging "
+        "UNION ALL SELECT 'rows', 'dwh_rows', count(*), NULL, NULL FROM cleaned "
+        "UNION ALL SELECT 'hotel', coalesce(hotel, '(null)'), count(*), NULL, NULL FROM staging GROUP BY hotel "
+        "UNION ALL SELECT 'missing', 'null_children', sum(CASE WHEN children IS NULL THEN 1 ELSE 0 END), NULL, NULL FROM staging "
+        "UNION ALL SELECT 'missing', 'null_agent', sum(CASE WHEN agent IS NULL OR agent = 0 THEN 1 ELSE 0 END), NULL, NULL FROM staging "
+        "UNION ALL SELECT 'missing', 'null_company', sum(CASE WHEN company IS NULL OR company = 0 THEN 1 ELSE 0 END), NULL, NULL FROM staging "
+        "UNION ALL SELECT 'arrival', 'null_arrival', sum(CASE WHEN arrival_date IS NULL THEN 1 ELSE 0 END), min(arrival_date), max(arrival_date) FROM cleaned"
+    )
+    return queries

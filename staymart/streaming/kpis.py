@@ -14,7 +14,8 @@ State is versioned per batch: batch N reads the merged state of the last
 committed batch before it, adds its partials and writes ``epoch=N`` with
 overwrite.  A replayed batch rewrites the same folder from the same inputs,
 so a restart never double counts; the stream's checkpoint says which files
-belong to which batch.
+belong to which batch.  A running stream keeps its last two versions and
+removes older ones that it wrote itself.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from staymart.sources.tables import fs_path, is_complete, read_table, write_tabl
 from staymart.streaming.ingest import batch_records, delivery_stream, staged_records
 
 STATE_KEYS = ("report", "label", "country", "is_repeated_guest", "blank_type")
+KEEP_STATES = 2
 TYPE_NULL = "type_null"
 TYPE_EMPTY = "type_empty"
 
@@ -161,15 +163,24 @@ def start_kpi_stream(
 ) -> StreamingQuery:
     """Start the stream that keeps the resort reports in ``reports_dir`` current."""
     state_dir = state_dir.rstrip("/")
+    written: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean(staged_records(batch_records(batch)))
         parts = kpi_partials(cleaned)
         previous = latest_state(spark, state_dir, before=batch_id)
         merged = merge_partials(parts if previous is None else previous.unionByName(parts))
-        write_table(merged, f"{state_dir}/epoch={batch_id}")
-        state = read_table(spark, f"{state_dir}/epoch={batch_id}")
+        folder = f"{state_dir}/epoch={batch_id}"
+        write_table(merged, folder)
+        state = read_table(spark, folder)
         write_table(reports_from_state(state).coalesce(1), reports_dir)
+        if folder not in written:
+            written.append(folder)
+        # A replay only needs the state before its batch: keep the last two
+        # versions and remove older ones this stream wrote itself.
+        while len(written) > KEEP_STATES:
+            fs, old = fs_path(spark, written.pop(0))
+            fs.delete(old, True)
         if on_batch is not None:
             on_batch(batch_id)
 

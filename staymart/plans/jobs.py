@@ -303,8 +303,11 @@ def lookup_booking_attr(spark: SparkSession, folder: str) -> DataFrame:
     return fact_ops.lookup_booking_attr(cleaned, dim, dim.count()).select("meal", "agent", "company", "booking_attr_key")
 
 
-def _built(spark: SparkSession, folder: str, null_safe: bool = False) -> mart_plan.Mart:
-    return mart_plan.build_mart(spark, read_feed(spark, folder), new_work_dir(spark, "mart"), null_safe=null_safe)
+def _built(spark: SparkSession, folder: str, null_safe: bool = False, full: bool = False) -> mart_plan.Mart:
+    """Build the warehouse tables from the feed; ``full`` also publishes views and saves checks."""
+    return mart_plan.build_mart(
+        spark, read_feed(spark, folder), new_work_dir(spark, "mart"), null_safe=null_safe, publish=full, checks=full
+    )
 
 
 def fact_booking(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +323,7 @@ def fact_booking_null_safe(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Whole build from the feed; the three resort reports over the built tables."""
-    built = _built(spark, folder)
+    built = _built(spark, folder, full=True)
     return mart_plan.mart_reports(spark, built)
 
 

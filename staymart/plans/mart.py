@@ -234,18 +234,24 @@ def build_mart(
     root: str,
     notify: Callable[[str], None] | None = None,
     null_safe: bool = False,
+    publish: bool = True,
+    checks: bool = True,
 ) -> Mart:
     """Run the whole build from raw booking text into folders under ``root``.
 
     ``notify`` is called with each table name once that table is saved.
+    ``publish`` registers the five views and ``checks`` saves the checks
+    table; a job that only needs the tables can skip both.
     """
     mart = Mart(root=root)
     cleaned = load_layers(spark, raw, mart, notify)
     build_star(spark, cleaned, mart, notify, null_safe=null_safe)
-    register_views(spark, mart.paths)
-    checks_path = f"{root.rstrip('/')}/checks"
-    write_table(build_checks(spark, mart).coalesce(1), checks_path)
-    mart.paths["checks"] = checks_path
+    if publish:
+        register_views(spark, mart.paths)
+    if checks:
+        checks_path = f"{root.rstrip('/')}/checks"
+        write_table(build_checks(spark, mart).coalesce(1), checks_path)
+        mart.paths["checks"] = checks_path
     return mart
 
 

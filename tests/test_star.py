@@ -235,3 +235,13 @@ def test_load_stamp_refresh_and_unknown_member(spark):
     assert jobs.full_refresh(spark, path).first().rows == feed_rows
     unknown = jobs.unknown_member(spark, path).first()
     assert str(unknown.full_date) == "1900-01-01" and unknown.date_key == unknown.max_key
+
+
+def test_resort_kpi_plan_prunes_pushes_down_and_broadcasts(spark):
+    df = jobs.kpi_adr_month(spark, folder("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(is_canceled,0)" in plan
+    assert "EqualTo(hotel_code,Resort Hotel)" in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    fact_schema = [line for line in plan.split("\n") if "wh_fact_booking" in line and "ReadSchema" in line]
+    assert fact_schema and "lead_time" not in fact_schema[0] and "booking_key" not in fact_schema[0]

@@ -213,7 +213,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = clusters.join(sizes, "cluster").select(F.col("node").alias("doc_id"), "cluster", "members")
     # A repeated doc_id may come with several texts: each of them stands for the document.
     members = saved(
-        texts.join(placed, "doc_id")
+        texts.join(placed.hint("merge"), "doc_id")  # the members grow with the corpus, so they are never broadcast
         .mapInArrow(_sets_of, "doc_id long, cluster long, members long, shingles binary, signature binary")
         .withColumn("component", F.col("doc_id"))
         .withColumn("blocks", F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staymart.llm import neardup_text, neardup_vectors
+from staymart.llm import neardup_text, neardup_vectors, quality
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -19,3 +20,16 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 75 % or more."""
     return neardup_text.near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """True for the documents of one fold; a document's fold comes from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three quarters of them."""
+    documents = read_corpus(spark, folder, "documents")
+    labels = read_corpus(spark, folder, "labels").where(~held_out(4, 2))
+    scored = quality.score_quality(documents, quality.fit(documents, labels))
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import neardup_text, neardup_vectors, quality
+from staymart.llm import neardup_text, neardup_vectors, packing, quality
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -33,3 +35,9 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_corpus(spark, folder, "labels").where(~held_out(4, 2))
     scored = quality.score_quality(documents, quality.fit(documents, labels))
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of 2048-token sequences; the tokenizer lies in ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_corpus(spark, folder, "documents"), tokenizer)

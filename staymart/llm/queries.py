@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import neardup_text, neardup_vectors, packing, quality
+from staymart.llm import decontamination, neardup_text, neardup_vectors, packing, quality
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -41,3 +41,10 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of 2048-token sequences; the tokenizer lies in ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_corpus(spark, folder, "documents"), tokenizer)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages of 13 words in every document, with a digest of the items found."""
+    found = decontamination.find_contamination(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+    digest = F.sha2(F.concat_ws(",", "item_ids"), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")

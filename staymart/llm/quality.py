@@ -200,3 +200,14 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(scored, "doc_id long, score double, predicted int")
+
+
+def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents whose score reaches ``GOOD_SCORE``, with all their columns."""
+
+    def good(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, _SLICE) for i in range(0, batch.num_rows, _SLICE)):
+                yield part.filter(pa.array(model.score(pool(part["text"], model.vectors)) >= GOOD_SCORE))
+
+    return documents.mapInArrow(good, documents.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import decontamination, neardup_text, neardup_vectors, packing, quality
+from staymart.llm import decontamination, neardup_text, neardup_vectors, packing, quality, repeats
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,3 +48,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_contamination(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
     digest = F.sha2(F.concat_ws(",", "item_ids"), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because 20 words in a row stood earlier, with a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("remaining", 256).alias("kept_sha256"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import decontamination, neardup_text, neardup_vectors, packing, quality, repeats
+from staymart.llm import decontamination, language, neardup_text, neardup_vectors, packing, quality, repeats, toxicity
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +54,18 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from every document because 20 words in a row stood earlier, with a digest of the rest."""
     cleaned = repeats.remove_repeats(read_corpus(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    documents = read_corpus(spark, folder, "documents")
+    found = language.identify_language(documents, language.fit(documents.where(~held_out(5, 0))))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Severity of toxic language in every document, learned from the labels of three quarters of them."""
+    documents = read_corpus(spark, folder, "documents")
+    model = toxicity.fit(documents, read_corpus(spark, folder, "labels").where(~held_out(4, 2)))
+    scored = toxicity.score_severity(documents, model)
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "severity", "grade", "toxic")

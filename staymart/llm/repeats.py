@@ -77,14 +77,19 @@ def named_phrases(words: Words, keys: np.ndarray, among: np.ndarray | None = Non
 
 
 def _name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases that each document's windows name."""
+    """The phrases that each document's windows name, once each, and how many times they stand there."""
     for batch in batches:
         for part in (batch.slice(i, _SLICE) for i in range(0, batch.num_rows, _SLICE)):
             words = find_words(*text_buffer(part["text"]))
             keys = phrase_keys(words)
             at = np.flatnonzero(named_phrases(words, keys)[0])
-            owner = part["doc_id"].take(pa.array(np.searchsorted(words.bounds, at, side="right") - 1))
-            yield pa.RecordBatch.from_arrays([owner, pa.array(keys[at].view(np.int64))], ["doc_id", "phrase"])
+            text = np.searchsorted(words.bounds, at, side="right") - 1
+            order = np.lexsort((keys[at], text))
+            text, phrase = text[order], keys[at][order]
+            first = np.flatnonzero(np.append(True, (np.diff(text) > 0) | (phrase[1:] != phrase[:-1]))[: len(at)])
+            times = np.diff(np.append(first, len(at)))
+            columns = [part["doc_id"].take(pa.array(text[first])), pa.array(phrase[first].view(np.int64)), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "phrase", "times"])
 
 
 def _locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +154,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     # Dealt out by phrase once; the count and the join below both use it.
-    named = texts.mapInArrow(_name, "doc_id long, phrase long").repartition("phrase")
-    recurring = named.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
+    named = texts.mapInArrow(_name, "doc_id long, phrase long, times long").repartition("phrase")
+    recurring = named.groupBy("phrase").agg(F.sum("times").alias("n")).where("n > 1").select("phrase")
     own = named.join(recurring.hint("merge"), "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
     runs = saved(
         texts.join(own.hint("merge"), "doc_id").select("doc_id", "text", "phrases").mapInArrow(_locate, "doc_id long, start long, windows array<long>")

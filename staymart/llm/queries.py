@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import decontamination, language, neardup_text, neardup_vectors, packing, quality, repeats, toxicity
+from staymart.llm import chat, decontamination, language, lm, neardup_text, neardup_vectors, packing, quality, repeats, toxicity
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,3 +69,17 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(documents, read_corpus(spark, folder, "labels").where(~held_out(4, 2)))
     scored = toxicity.score_severity(documents, model)
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "severity", "grade", "toxic")
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from four fifths of them."""
+    documents = read_corpus(spark, folder, "documents")
+    scored = lm.score_texts(documents, documents.where(~held_out(5, 1)))
+    return scored.select(
+        "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training dialogue for each of its speakers."""
+    return chat.rotate_perspectives(read_corpus(spark, folder, "conversations"))

@@ -29,7 +29,7 @@ MONTH_NAMES = (
 )
 
 # A four-digit year, a one- or two-digit month and day, separated by '-'.
-YMD_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+YMD_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def month_number(c: str | Column) -> Column:

@@ -18,7 +18,7 @@ from staymart.functions.text import col_of, try_cast
 # Optional sign, digits, optional fraction.
 LEADING_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?"
 LEADING_DIGITS = r"^[0-9]+"
-PLAIN_DIGITS = r"^[0-9]+$"
+PLAIN_DIGITS = r"\A[0-9]+\z"
 
 # Parsed numbers use 18 digits: Spark keeps such decimals in a long (fast), a
 # longer number fails the cast and is clamped by its sign instead.
@@ -46,8 +46,9 @@ def rounds_up(num: Column) -> Column:
 
 
 def parse_digits(digits: Column) -> Column:
-    """The digits as a long; NULL when longer than 18 digits."""
-    return F.when(F.length(digits) <= 18, try_cast(digits, "long"))
+    """The digits as a long; NULL when more than 18 are left without leading zeros."""
+    significant = F.concat(F.lit("0"), F.ltrim(digits, F.lit("0")))
+    return F.when(F.length(significant) <= 19, try_cast(significant, "long"))
 
 
 def clamp_parts(num: Column, magnitude: Column, up: Column, max_value: int, dtype: T.DataType) -> Column:
@@ -111,7 +112,7 @@ def unsigned_digits(c: str | Column) -> tuple[Column, Column]:
 
 def clamp_digits(digits: Column, negative: Column, max_value: int, dtype: T.DataType) -> Column:
     """The unsigned cast from leading ``digits`` (NULL for NULL text) and the sign test."""
-    value = F.when(F.length(digits) <= 18, try_cast(digits, "long"))
+    value = parse_digits(digits)
     out = (
         F.when(digits != "", F.when(value.isNull() | (value > max_value), F.lit(max_value)).otherwise(value))
         .when(negative, F.lit(max_value))

@@ -102,23 +102,21 @@ def lookup_booking_attr(cleaned: DataFrame, dim: DataFrame, rows: int | None = N
     return cleaned.alias("c").join(d, cond, "inner").select("c.*", "db.booking_attr_key")
 
 
-def with_hotel_unknown(dim_hotel: DataFrame, rows: int) -> DataFrame:
+def with_hotel_unknown(dim_hotel: DataFrame) -> DataFrame:
     """dim_hotel plus one member with NULL code and the highest key."""
-    extra = dim_hotel.sparkSession.range(1).select(
-        F.lit(rows + 1).cast("long").alias("hotel_key"), F.lit(None).cast("string").alias("hotel_code")
+    extra = dim_hotel.agg(
+        (F.coalesce(F.max("hotel_key"), F.lit(0)) + 1).alias("hotel_key"), F.lit(None).cast("string").alias("hotel_code")
     )
     return dim_hotel.select("hotel_key", "hotel_code").unionByName(extra)
 
 
 def resolve_keys(cleaned: DataFrame, dims: Dimensions, null_safe: bool = False) -> DataFrame:
-    """Cleaned bookings with the five dimension keys attached (measures untouched)."""
+    """Cleaned bookings with the five dimension keys attached (measures untouched).
+
+    With ``null_safe`` the hotel dimension must hold its unknown member.
+    """
     r = dims.rows
-    hotel = dims.hotel
-    hotel_rows = r.get("hotel")
-    if null_safe:
-        hotel = with_hotel_unknown(hotel, hotel_rows)
-        hotel_rows = hotel_rows + 1 if hotel_rows is not None else None
-    f = lookup_hotel(cleaned, hotel, hotel_rows, null_safe)
+    f = lookup_hotel(cleaned, dims.hotel, r.get("hotel"), null_safe)
     f = lookup_date(f, dims.date, dims.unknown_date_key, r.get("date"))
     f = lookup_market(f, dims.market, r.get("market"), null_safe)
     f = lookup_customer(f, dims.customer, r.get("customer"), null_safe)

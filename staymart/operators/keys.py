@@ -1,11 +1,8 @@
 """Surrogate keys.
 
 * ``with_dense_key`` numbers distinct rows 1, 2, 3, ... in the order of a
-  natural key.  The distinct rows are checkpointed first, so the numbering
-  sees one fixed set even if an executor is lost.  A set of at most
-  ``SMALL_KEY_SET`` members is sorted and numbered in one task.  A larger
-  set never goes through one task or a global window: it is
-  range-partitioned and sorted, each row's position inside its partition is
+  natural key.  The rows never go through one task or a global window: they
+  are range-partitioned and sorted, and each row's position inside its partition is
   read from ``monotonically_increasing_id`` (partition index in the high bits,
   row index in the low 33 bits), and a per-partition offset - one small row
   per partition - is added.
@@ -28,9 +25,6 @@ _PART = "_part"
 _OFFSET = "_offset"
 _LOW_BITS = 33
 
-# Up to this many distinct members are numbered by one sorted task.
-SMALL_KEY_SET = 200_000
-
 
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Add a unique positive id per row (not dense), computed without a shuffle."""
@@ -47,27 +41,17 @@ def with_dense_key(
     name: str,
     order_by: Sequence[str | Column],
     num_partitions: int | None = None,
-    small_rows: int = SMALL_KEY_SET,
 ) -> DataFrame:
     """Number the rows of ``df`` 1..n in ascending ``order_by`` (NULLs first).
 
     ``order_by`` must identify rows uniquely (a distinct natural key); ties
-    would be numbered in an arbitrary but still gap-free order.  The rows are
-    checkpointed first, so every later step sees the same fixed set.  Up to
-    ``small_rows`` rows are numbered in one sorted task (a dimension's
-    members, not bookings); a larger set is range-partitioned, sorted and
-    numbered with per-partition offsets.
+    would be numbered in an arbitrary but still gap-free order.  The sorted
+    rows are checkpointed with their positions, so every later step sees the
+    same fixed set.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
     order = natural_order(order_by)
-    fixed = df.checkpoint(eager=True)
-    if num_partitions is None and fixed.count() <= small_rows:
-        one = fixed.coalesce(1).sortWithinPartitions(*order)
-        return one.select((F.monotonically_increasing_id() + 1).alias(name), *df.columns)
-    ranged = (
-        fixed.repartitionByRange(num_partitions, *order) if num_partitions else fixed.repartitionByRange(*order)
-    )
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     tagged = ranged.sortWithinPartitions(*order).withColumn(_POS, F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col(_POS), _LOW_BITS)

@@ -18,20 +18,19 @@ from staymart.schemas import (
 # Subject that stands for a NULL hotel in the long profile.
 NULL_HOTEL_LABEL = "(null)"
 
-# Relative standard deviation asked of the distinct-count sketches.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches: 2^14 registers estimate within about one percent.
+SKETCH_BITS = 14
 
 
 def feed_profile(cleaned: DataFrame) -> DataFrame:
     """Rows, per-hotel counts, missing values and arrival range as (check, subject, value, first_date, last_date).
 
-    One scan: a ROLLUP over hotel yields the per-hotel counts and the grand
-    total in the same aggregate, partially aggregated before the shuffle.
+    The counts are taken per hotel, and the totals are summed over these few rows, so
+    an empty feed still lists every total.
     The cleaned layer carries the staging hotel, children, agent and company
     unchanged, so one input covers both layers.
     """
-    g = cleaned.rollup("hotel").agg(
-        F.grouping_id().alias("_gid"),
+    g = cleaned.groupBy("hotel").agg(
         F.count(F.lit(1)).alias("_rows"),
         count_true(F.col("children").isNull()).alias("null_children"),
         count_true(F.col("agent").isNull() | (F.col("agent") == 0)).alias("null_agent"),
@@ -41,13 +40,18 @@ def feed_profile(cleaned: DataFrame) -> DataFrame:
         F.max("arrival_date").alias("last_date"),
     )
     no_dates = [F.lit(None).cast("date").alias("first_date"), F.lit(None).cast("date").alias("last_date")]
-    hotels = g.filter(F.col("_gid") == 0).select(
+    hotels = g.select(
         F.lit("hotel").alias("check"),
         F.coalesce(F.col("hotel"), F.lit(NULL_HOTEL_LABEL)).alias("subject"),
         F.col("_rows").alias("value"),
         *no_dates,
     )
-    total = g.filter(F.col("_gid") == 1).withColumn("psa_rows", F.col("_rows")).withColumn("dwh_rows", F.col("_rows"))
+    counted = {"psa_rows": "_rows", "dwh_rows": "_rows"} | {c: c for c in ("null_children", "null_agent", "null_company", "null_arrival")}
+    total = g.agg(
+        *(F.coalesce(F.sum(source), F.lit(0)).alias(name) for name, source in counted.items()),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
     stacked = total.select(
         F.explode(
             F.array(
@@ -92,30 +96,24 @@ def _encoded(cols) -> Column:
     return F.concat_ws("\u001f", *parts)
 
 
-def approx_dimension_sizes(cleaned: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated member count of each dimension from one scan of the cleaned feed.
+def approx_dimension_sizes(cleaned: DataFrame) -> DataFrame:
+    """Estimated member count of each dimension from one aggregate over the cleaned feed.
 
-    Each booking contributes one encoded natural key per extracted dimension;
-    a single HyperLogLog++ sketch grouped by dimension name estimates all four
-    (the sketches are merged per task, so only four sketches per task are
-    shuffled).  The calendar size is exact from the arrival bounds.
+    Four HyperLogLog sketches estimate the extracted dimensions; each task sends only
+    its sketches.  The calendar size is exact from the arrival bounds.
     """
     flag = F.coalesce(F.col("is_repeated_guest"), F.lit(0).cast("smallint"))
-    keys = F.array(
-        F.struct(F.lit("dim_hotel").alias("dim"), F.col("hotel").alias("key")),
-        F.struct(F.lit("dim_market").alias("dim"), _encoded(MARKET_NATURAL_KEY).alias("key")),
-        F.struct(F.lit("dim_customer").alias("dim"), _encoded(["country", "customer_type", flag]).alias("key")),
-        F.struct(F.lit("dim_booking_attr").alias("dim"), _encoded(BOOKING_ATTR_NATURAL_KEY).alias("key")),
-    )
-    extracted = (
-        cleaned.select(F.inline(keys))
-        .groupBy("dim")
-        .agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_rows"))
-    )
+    keys = {
+        "dim_hotel": F.col("hotel"),
+        "dim_market": _encoded(MARKET_NATURAL_KEY),
+        "dim_customer": _encoded(["country", "customer_type", flag]),
+        "dim_booking_attr": _encoded(BOOKING_ATTR_NATURAL_KEY),
+    }
     has = F.max("arrival_date").isNotNull()
     lo = F.when(has, F.min("arrival_date")).otherwise(F.lit(FALLBACK_MIN_DATE).cast("date"))
     hi = F.when(has, F.max("arrival_date")).otherwise(F.lit(FALLBACK_MAX_DATE).cast("date"))
     unknown = F.lit(UNKNOWN_DATE).cast("date")
     days = F.datediff(hi, lo) + 1 + F.when(unknown.between(lo, hi), 0).otherwise(1)
-    calendar = cleaned.agg(days.cast("double").alias("approx_rows")).select(F.lit("dim_date").alias("dim"), "approx_rows")
-    return extracted.unionByName(calendar)
+    sizes = {dim: F.hll_sketch_estimate(F.hll_sketch_agg(key, SKETCH_BITS)) for dim, key in keys.items()} | {"dim_date": days}
+    wide = cleaned.agg(*(F.coalesce(size, F.lit(0)).cast("double").alias(dim) for dim, size in sizes.items()))
+    return wide.unpivot([], list(sizes), "dim", "approx_rows")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import bucketize, room_revenue
 from staymart.functions.numbers import exact_round
-from staymart.schemas import RESORT_HOTEL
+from staymart.schemas import RESORT_HOTEL, UNKNOWN_DATE
 
 
 def scope(fact: DataFrame, dim_hotel: DataFrame, code: str = RESORT_HOTEL) -> DataFrame:
@@ -171,3 +171,24 @@ def ordered(cancel: DataFrame, buckets: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("report").orderBy(F.col("metric").desc(), F.col("label").asc_nulls_first())
     return rows.select("report", F.row_number().over(w).cast("int").alias("position"), "label", "metric", "bookings")
+
+
+def occupancy(fact: DataFrame, dim_hotel: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """hotel_code, night, rooms, revenue: stays that were not cancelled, spread over their nights.
+
+    Stays are first summed per hotel, arrival and length, so a busy hotel sends a few
+    rows per day to the later steps instead of every booking.
+    """
+    stays = fact.filter((F.col("is_canceled") == 0) & (F.col("total_nights") > 0))
+    rate = F.coalesce(F.col("adr"), F.lit(0)).cast("decimal(20,4)")
+    alike = stays.groupBy("hotel_key", "arrival_date_key", "total_nights").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum(rate).alias("rates")
+    )
+    days = dim_date.filter(F.col("full_date") != F.lit(UNKNOWN_DATE).cast("date"))
+    placed = alike.join(days.select(F.col("date_key").alias("arrival_date_key"), "full_date"), "arrival_date_key")
+    placed = placed.join(dim_hotel.select("hotel_key", "hotel_code"), "hotel_key")
+    last = F.date_add("full_date", F.col("total_nights") - 1)
+    nights = placed.select("hotel_code", "stays", "rates", F.explode(F.sequence("full_date", last)).alias("night"))
+    return nights.groupBy("hotel_code", "night").agg(
+        F.sum("stays").alias("rooms"), F.sum("rates").cast("decimal(20,4)").alias("revenue")
+    )

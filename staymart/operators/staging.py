@@ -106,61 +106,6 @@ NULL_FLAG = "null_flag"
 LENIENT_CAST = "lenient_cast"
 
 
-def _prepared_for_reasons(raw: DataFrame, fields=STAGING_FIELDS) -> tuple[DataFrame, dict]:
-    """One projection with the parts every reason needs, computed once per field.
-
-    Returns the frame (input columns kept) and, per field, the names of its
-    prepared columns.
-    """
-    cols, parts = [F.col(c) for c in raw.columns], {}
-    for f in fields:
-        v = unmark_null(F.col(f.name))
-        if f.kind == "text":
-            cols.append(F.length(v).alias(f"_len_{f.name}"))
-            parts[f.name] = f"_len_{f.name}"
-        elif f.kind == "children":
-            t = F.trim(nullify_tokens(v))
-            cols.append(t.alias(f"_t_{f.name}"))
-            parts[f.name] = f"_t_{f.name}"
-        else:
-            cols += [
-                F.length(F.trim(v)).alias(f"_tl_{f.name}"),
-                leading_number(v).alias(f"_n_{f.name}"),
-            ]
-            parts[f.name] = (f"_tl_{f.name}", f"_n_{f.name}")
-    return raw.select(*cols), parts
-
-
-def _reasons(field: Field, parts) -> list[Column]:
-    """Nullable reason expressions for one field, from its prepared columns."""
-    if field.kind == "text":
-        return [F.when(F.col(parts) > field.length, F.lit(TOO_LONG))]
-    if field.kind == "children":
-        t = F.col(parts)
-        plain = t.rlike(PLAIN_DIGITS) & (try_cast(t, compact_decimal(0)) <= F.lit(field.max_value))
-        return [F.when(t.isNotNull() & ~F.coalesce(plain, F.lit(False)), F.lit(LENIENT_CAST))]
-    trimmed_len, num_name = parts
-    num, tl = F.col(num_name), F.col(trimmed_len)
-    integral = field.kind in ("int", "flag")
-    # In an integer column the number part ends at the decimal point.
-    used = F.length(F.substring_index(num, ".", 1)) if integral else F.length(num)
-    if field.kind == "decimal":
-        value = try_cast(num, compact_decimal(field.dtype.scale))
-        bound = F.lit(ADR_MAX).cast(compact_decimal(field.dtype.scale))
-        over = value.isNull() | (F.abs(value) > bound)
-    else:
-        value = parse_digits(integer_digits(num)) + rounds_up(num)
-        over = value.isNull() | (num.startswith("-") & (value > 0)) | (value > F.lit(field.max_value))
-    out = [
-        F.when(num == "", F.lit(NOT_A_NUMBER)),
-        F.when((num != "") & (used < tl), F.lit(PARTLY_NUMERIC)),
-        F.when((num != "") & over, F.lit(OUT_OF_RANGE)),
-    ]
-    if field.kind == "flag":
-        out.append(F.when(num.isNull(), F.lit(NULL_FLAG)))
-    return out
-
-
 def value_counts(raw: DataFrame) -> DataFrame:
     """(column_name, raw_value, rows): how many rows hold each raw value of each field.
 
@@ -177,28 +122,63 @@ def quarantine(raw: DataFrame) -> DataFrame:
     """Distinct altered (column_name, raw_value, reason) with the number of feed rows.
 
     The rules only depend on the column and the value, so they run once per
-    distinct (column, value) pair - a small set even for a large feed - in one
-    pass: each rule is guarded by its column name.
+    distinct (column, value) pair - a small set even for a large feed.  A small
+    map gives each column's kind and limit, so there is one rule per kind and reason.
     """
+    limits = {"text": lambda f: f.length, "decimal": lambda f: 0}
+    rules = F.create_map(
+        *(
+            x
+            for f in STAGING_FIELDS
+            for x in (
+                F.lit(f.name),
+                F.struct(F.lit(f.kind).alias("kind"), F.lit(limits.get(f.kind, lambda f: f.max_value)(f)).cast("long").alias("limit")),
+            )
+        )
+    )
     v = unmark_null(F.col("raw_value"))
     prepared = value_counts(raw).select(
         "column_name",
         "raw_value",
         "rows",
+        rules[F.col("column_name")].alias("_rule"),
         F.length(v).alias("_len"),
         F.trim(nullify_tokens(v)).alias("_t"),
         F.length(F.trim(v)).alias("_tl"),
         leading_number(v).alias("_n"),
     )
-    generic = {"text": "_len", "children": "_t"}
-    entries = []
-    for field in STAGING_FIELDS:
-        parts = generic.get(field.kind, ("_tl", "_n"))
-        for reason in _reasons(field, parts):
-            applies = (F.col("column_name") == F.lit(field.name)) & reason.isNotNull()
-            entries.append(F.when(applies, reason))
-    found = prepared.select("column_name", "raw_value", "rows", F.explode(F.array(*entries)).alias("reason"))
-    return found.filter(F.col("reason").isNotNull()).select("column_name", "raw_value", "reason", "rows")
+    kind, limit, num, t = F.col("_rule.kind"), F.col("_rule.limit"), F.col("_n"), F.col("_t")
+    scale = next(f.dtype.scale for f in STAGING_FIELDS if f.kind == "decimal")
+    rate, bound = try_cast(num, compact_decimal(scale)), F.lit(ADR_MAX).cast(compact_decimal(scale))
+    whole = parse_digits(integer_digits(num)) + rounds_up(num)
+    numeric = kind.isin("int", "flag", "decimal")
+    # In an integer column the number part ends at the decimal point.
+    used = F.length(F.when(kind == "decimal", num).otherwise(F.substring_index(num, ".", 1)))
+    over = F.when(kind == "decimal", rate.isNull() | (F.abs(rate) > bound)).otherwise(
+        whole.isNull() | (num.startswith("-") & (whole > 0)) | (whole > limit)
+    )
+    plain = t.rlike(PLAIN_DIGITS) & F.coalesce(parse_digits(t) <= limit, F.lit(False))
+    reasons = {
+        TOO_LONG: (kind == "text") & (F.col("_len") > limit),
+        LENIENT_CAST: (kind == "children") & t.isNotNull() & ~plain,
+        NOT_A_NUMBER: numeric & (num == ""),
+        PARTLY_NUMERIC: numeric & (num != "") & (used < F.col("_tl")),
+        OUT_OF_RANGE: numeric & (num != "") & over,
+        NULL_FLAG: (kind == "flag") & num.isNull(),
+    }
+    found = F.explode(F.array(*(F.when(applies, F.lit(reason)) for reason, applies in reasons.items())))
+    listed = prepared.select("column_name", "raw_value", "rows", found.alias("reason"))
+    return listed.filter(F.col("reason").isNotNull()).select("column_name", "raw_value", "reason", "rows")
+
+
+def first_refusal(raw: DataFrame) -> DataFrame:
+    """The value at which a strict load stops: column_name, raw_value, reason, rows.
+
+    It is the first altered value in the order of columns, values and reasons;
+    no row means that the strict load takes the whole feed.
+    """
+    position = F.array_position(F.array(*(F.lit(f.name) for f in STAGING_FIELDS)), F.col("column_name"))
+    return quarantine(raw).orderBy(position, F.col("raw_value").asc_nulls_first(), "reason").limit(1)
 
 
 class StrictLoadError(ValueError):
@@ -212,7 +192,7 @@ def strict_conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     pairs and fetches at most one offending pair, so nothing is loaded when
     the input is not clean and the check costs one aggregate pass.
     """
-    offending = quarantine(raw).limit(1).collect()
+    offending = first_refusal(raw).collect()
     if offending:
         r = offending[0]
         raise StrictLoadError(f"strict load: {r['column_name']} value {r['raw_value']!r} would be altered ({r['reason']})")

@@ -13,11 +13,13 @@ from staymart.operators.cleaning import clean
 from staymart.operators.keys import with_row_id
 from staymart.operators.staging import conform
 from staymart.schemas import RAW_COLUMNS
+from staymart.session import new_work_dir
 from staymart.sources.delivery import malformed_records, read_delivery_files
 from staymart.sources.tables import load_stamp, read_table, write_table
 
 # Sort key that lets hotel and arrival-date filters skip row groups.
-LAYOUT_KEY = ("hotel", "arrival_date_year", "arrival_date_month", "arrival_date_day_of_month")
+# Its unique last column lets a hotel's busiest day spread over several files.
+LAYOUT_KEY = ("hotel", "arrival_date_year", "arrival_date_month", "arrival_date_day_of_month", "row_id")
 
 
 @dataclass
@@ -97,13 +99,16 @@ def ingest_files(spark: SparkSession, files: str, target: str, ts: dt.datetime |
 def ingest_records(spark: SparkSession, records: DataFrame, target: str, ts: dt.datetime | None = None) -> IngestResult:
     root = target.rstrip("/")
     result = IngestResult(f"{root}/staging", f"{root}/cleaned", f"{root}/malformed_records", f"{root}/load_checks")
+    parsed = new_work_dir(spark, "delivery-records")
+    write_table(records, parsed)
+    records = read_table(spark, parsed)
     write_table(malformed_records(records), result.malformed_path)
     staged = conform(records.select("file_name", "line_no", *RAW_COLUMNS), keep=("file_name", "line_no"))
     staged = with_row_id(staged).withColumn("load_ts", load_stamp(ts))
     write_table(_laid_out(staged, LAYOUT_KEY), result.staging_path)
     staging = read_table(spark, result.staging_path)
     cleaned = clean(staging, keep=("row_id", "file_name", "line_no", "load_ts"))
-    cleaned_key = ("hotel", "arrival_date")
+    cleaned_key = ("hotel", "arrival_date", "row_id")
     write_table(_laid_out(cleaned, cleaned_key), result.cleaned_path)
     result.checks = load_checks(staging, read_table(spark, result.cleaned_path))
     write_table(stacked_checks(result.checks).coalesce(1), result.checks_path)

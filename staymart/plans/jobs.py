@@ -17,7 +17,7 @@ from staymart.operators import profiling, quality, reports
 from staymart.operators.cleaning import clean
 from staymart.operators import fact as fact_ops
 from staymart.operators.keys import with_row_id
-from staymart.operators.staging import children_text, conform, quarantine, typed_field
+from staymart.operators.staging import children_text, conform, first_refusal, quarantine, typed_field
 from staymart.plans import mart as mart_plan
 from staymart.plans.views import VIEW_NAMES, register_views, view_row_counts
 from staymart.schemas import (
@@ -32,7 +32,7 @@ from staymart.schemas import (
 from staymart.functions import dates as date_fns
 from staymart.functions import measures
 from staymart.functions.text import unmark_null
-from staymart.session import new_work_dir, spread
+from staymart.session import new_work_dir
 from staymart.sources import delivery
 from staymart.sources.tables import load_stamp as load_stamp_col
 from staymart.sources.tables import read_table, write_clustered, write_table
@@ -55,8 +55,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw booking feed: 32 text columns in file order, spread over all cores."""
-    return spread(table(spark, folder, "booking_feed").select(*RAW_COLUMNS))
+    """The raw booking feed: 32 text columns in file order."""
+    return table(spark, folder, "booking_feed").select(*RAW_COLUMNS)
 
 
 def staged_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,22 +340,23 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows, rows the joins drop, extra rows from doubled matches, fact rows.
 
-    Keys are resolved against the built dimensions while carrying the
-    cleaned row id, so each fact row is traced to the booking it came from.
+    The fact rows are counted in the written fact.  Dropped and doubled bookings
+    come from resolving the keys again with each booking's row id, so a fact that
+    lost rows after the joins does not add up.
     """
     built = _built(spark, folder)
     cleaned = built.table(spark, "cleaned")
     dims = mart_plan.dimensions_of(spark, built)
     resolved = fact_ops.resolve_keys(cleaned, dims)
     traced = resolved.agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("row_id").alias("_rows_with_fact")
+        F.count(F.lit(1)).alias("_matches"), F.count_distinct("row_id").alias("_rows_with_fact")
     )
     total = quality.row_count(cleaned, "cleaned_rows")
-    both = quality.side_by_side(total, traced)
+    both = quality.side_by_side(total, traced, quality.row_count(built.table(spark, "fact_booking"), "fact_rows"))
     return both.select(
         "cleaned_rows",
         (F.col("cleaned_rows") - F.col("_rows_with_fact")).alias("dropped"),
-        (F.col("fact_rows") - F.col("_rows_with_fact")).alias("extra"),
+        (F.col("_matches") - F.col("_rows_with_fact")).alias("extra"),
         "fact_rows",
     )
 
@@ -444,7 +445,7 @@ def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the saved fact partitioned by hotel_key, sorted by arrival_date_key; read it back."""
     fact, _ = warehouse(spark, folder)
     path = f"{new_work_dir(spark, 'clustered_fact')}/fact_booking"
-    write_clustered(fact, path, ("hotel_key",), ("arrival_date_key",))
+    write_clustered(fact, path, ("hotel_key",), ("arrival_date_key", "booking_key"))
     return read_table(spark, path).select(
         "booking_key", "hotel_key", "arrival_date_key", "is_canceled", "adr", "est_room_revenue"
     )
@@ -507,3 +508,17 @@ def mart_audit_suite(spark: SparkSession, folder: str) -> DataFrame:
         return mart_plan.run_audit_suite(figures, path, fail=True)
     except mart_plan.AuditFailure as failure:
         return read_table(spark, failure.path)
+
+
+# ---------------------------------------------------------------- strict load and occupancy
+
+
+def strict_staging_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The first value of the feed at which a strict load stops, with the reason; no row when it takes all."""
+    return first_refusal(read_feed(spark, folder))
+
+
+def nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Rooms occupied and room revenue per hotel and night, each stay spread over its nights."""
+    fact, dims = warehouse(spark, folder)
+    return reports.occupancy(fact, dims["dim_hotel"], dims["dim_date"])

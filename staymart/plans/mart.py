@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staymart.operators import dimensions as dims_ops
 from staymart.operators import quality, reports
 from staymart.operators.cleaning import clean
-from staymart.operators.fact import Dimensions, build_fact
+from staymart.operators.fact import Dimensions, build_fact, with_hotel_unknown
 from staymart.operators.keys import with_row_id
 from staymart.operators.staging import conform
 from staymart.plans.views import register_views
@@ -101,7 +101,7 @@ class Mart:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _save(mart: Mart, spark: SparkSession, name: str, df: DataFrame, notify, partition_by=(), sort_by=()) -> DataFrame:
@@ -135,7 +135,10 @@ def build_star(
     }
 
     def build_one(name: str) -> DataFrame:
-        df = extracted[name](cleaned).withColumn("load_ts", load_stamp(_now()))
+        df = extracted[name](cleaned)
+        if null_safe and name == "dim_hotel":
+            df = with_hotel_unknown(df)
+        df = df.withColumn("load_ts", load_stamp(_now()))
         return _save(mart, spark, name, df, notify)
 
     # The dimensions are independent jobs; submitting them together lets
@@ -158,7 +161,7 @@ def build_star(
     )
     fact = build_fact(cleaned, dims, null_safe=null_safe).withColumn("load_ts", load_stamp(_now()))
     saved_fact = _save(
-        mart, spark, "fact_booking", fact, notify, partition_by=("hotel_key",), sort_by=("arrival_date_key",)
+        mart, spark, "fact_booking", fact, notify, partition_by=("hotel_key",), sort_by=("arrival_date_key", "booking_key")
     )
     mart.rows["fact_booking"] = saved_fact.count()
     return mart

@@ -164,7 +164,7 @@ _BUCKET_SQL = "CASE " + " ".join(f"WHEN lead_time < {b} THEN '{label}'" for b, l
 _RESORT = "SELECT f.* FROM wh_fact_booking f WHERE f.hotel_key IN (SELECT hotel_key FROM wh_dim_hotel WHERE hotel_code = 'Resort Hotel')"
 
 # Lines of the delivery files split into fields (quoted fields ending at a comma or the end).
-_FIELDS = "regexp_extract_all(regexp_replace(line, '\\r$', ''), '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+_FIELDS = "regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
 
 
 def _csv_value(i: int) -> str:

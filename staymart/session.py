@@ -74,16 +74,3 @@ def maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
     if rows is not None and fits_broadcast(df, rows):
         return F.broadcast(df)
     return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
-
-    A large input already comes in many file splits and is left alone; a
-    small one stored as a single row group would otherwise be typed by one
-    core.  Only the partition count is inspected - no data is read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

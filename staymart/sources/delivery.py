@@ -5,11 +5,11 @@ does not report line numbers, so delivery files are read as text lines and
 split with a quote-aware regular expression - all built-in functions, run
 on the executors.
 
-Line numbers are computed without moving lines: a text split is read in file
-order by one task, so a line's number is the count of lines in the earlier
-splits of its file plus its position inside its own split.  Only one row per
-split (its line count) is aggregated, and the per-split offsets are
-broadcast back to the lines.
+A text split is read in file order by one task, so a line's number is the count
+of lines in the earlier splits of its file plus its position inside its own
+split.  How a file is split may differ from scan to scan, so the lines are saved
+once with their split and position, and both the counts and the numbered lines
+come from that copy.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.schemas import RAW_COLUMNS
-from staymart.session import fits_broadcast, shared_dir
+from staymart.session import maybe_broadcast, new_work_dir
+from staymart.sources.tables import read_table, write_table
 
-# One field: a quoted field (doubled quotes inside) that ends at a comma or
-# the end of the line, else anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# One field of a line with a comma put before it: a quoted field (doubled quotes
+# inside) that ends at a comma or the end of the line, else anything up to the
+# next comma.  The possessive quantifiers keep long fields off the call stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+QUOTED_PATTERN = r'\A"[^"]*+(?:""[^"]*+)*+"\z'
 
 # Unquoted spellings of a missing value.
 UNQUOTED_NULLS = ("NULL", "\\N", "")
@@ -53,19 +55,19 @@ def number_lines(raw: DataFrame) -> DataFrame:
     of one split are consecutive within one task, so position minus the
     split's first position is the index inside the split.  The per-split
     table (line count, first position, lines in the file's earlier splits)
-    has one row per split; it is checkpointed, counted, and broadcast when
-    that count fits the budget.
+    has one row per split; it is counted, and broadcast when that count fits
+    the budget.
     """
-    shared_dir(raw.sparkSession)
-    tagged = raw.withColumn("_pos", F.monotonically_increasing_id())
+    spark = raw.sparkSession
+    path = new_work_dir(spark, "delivery-lines")
+    write_table(raw.withColumn("_pos", F.monotonically_increasing_id()), path)
+    tagged = read_table(spark, path)
     splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    ).checkpoint(eager=True)
-    if fits_broadcast(offsets, offsets.count()):
-        offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets, ["_path", "_block"])
+    )
+    joined = tagged.join(maybe_broadcast(offsets, splits.count()), ["_path", "_block"])
     line_no = F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
     return joined.select("file_name", line_no.alias("line_no"), "line")
 
@@ -73,7 +75,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
 def strip_cr(line: str | Column) -> Column:
     """The line without a trailing carriage return (CRLF files)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def is_blank(line: str | Column) -> Column:
@@ -82,13 +84,13 @@ def is_blank(line: str | Column) -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """Raw field tokens (quotes kept) of one CSV line, splitting at commas outside quotes."""
-    return F.regexp_extract_all(strip_cr(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), strip_cr(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(token: Column) -> Column:
     """Text of one token: quotes removed and '""' unescaped; unquoted NULL, \\N and '' are NULL."""
     quoted = token.rlike(QUOTED_PATTERN)
-    unquoted_text = F.regexp_replace(F.regexp_extract(token, r'^"(.*)"$', 1), '""', '"')
+    unquoted_text = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, unquoted_text).when(~token.isin(*UNQUOTED_NULLS), token)
 
 

@@ -9,6 +9,7 @@ never leaves a partial table that reads as complete.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,10 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def load_stamp(ts: dt.datetime | None = None) -> Column:
-    """One load time for a whole table write (UTC now unless given)."""
-    ts = ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """One load time for a whole table write: now unless given; a time without a zone is UTC."""
+    ts = ts or dt.datetime.now(dt.timezone.utc)
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
     return F.lit(ts).cast("timestamp")
 
 
@@ -68,16 +71,28 @@ def write_table(
 ) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing its earlier contents.
 
+    A table that is there stays readable until the new one is complete; it is
+    then kept beside it as ``_before-<name>-<id>``, for the owner to remove.
     Refuses to overwrite a folder that holds anything but a table, so a
     wrong path cannot wipe unrelated files.
     """
     spark = df.sparkSession
     if mode == "overwrite" and not _looks_like_table(spark, path):
         raise ValueError(f"refusing to overwrite {path}: it holds files that are not a table")
+    replaced = mode == "overwrite" and path_exists(spark, path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    # Readers of the parent folder skip names that begin with an underscore.
+    target = f"{parent}/_next-{name}-{uuid.uuid4().hex[:12]}" if replaced else path
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    if replaced:
+        fs, current = fs_path(spark, path)
+        _, ready = fs_path(spark, target)
+        _, before = fs_path(spark, target.replace("/_next-", "/_before-"))
+        if not (fs.rename(current, before) and fs.rename(ready, current)):
+            raise OSError(f"{path} could not be replaced; the new table is in {target}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -97,8 +112,9 @@ def write_clustered(
 
     The rows are range-partitioned on the folder key *and* the sort key, so
     a hot folder value (one hotel with a third of the rows) spreads over
-    several tasks by date range instead of landing in a single task, and
-    each task writes only a few folders.
+    several tasks instead of landing in a single one, and each task writes
+    only a few folders.  End ``sort_by`` with a unique column, so that rows
+    with equal dates can be parted too.
     """
     keys = [F.col(c).asc_nulls_first() for c in (*partition_by, *sort_by)]
     laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)

@@ -174,11 +174,12 @@ def plan_packing(histogram: np.ndarray) -> tuple[np.ndarray, int]:
         place([window], int(left[window]))
     combos = combinations(left)
     if len(combos):
-        wanted = repeat_counts(left, combos)
-        for k in np.argsort(-wanted, kind="stable"):
+        # Rounding the running sum keeps the total: many small fractions still give whole sequences.
+        wanted = np.diff(np.rint(np.cumsum(repeat_counts(left, combos))), prepend=0)
+        for k in np.flatnonzero(wanted):
             lengths = [int(n) for n in combos[k] if n]
             most = min(int(left[n]) // lengths.count(n) for n in lengths)
-            repeats = min(int(np.rint(wanted[k])), most)
+            repeats = min(int(wanted[k]), most)
             if repeats > 0:
                 place(lengths, repeats)
     while left.any():

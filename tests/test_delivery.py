@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from staymart.schemas import RAW_COLUMNS
 from staymart.sources.delivery import (
+    field_value,
     file_profile,
     malformed_records,
+    field_value,
     number_lines,
     raw_text_lines,
+    split_fields,
     read_delivery_files,
     split_fields,
-    field_value,
 )
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -94,3 +96,29 @@ def test_file_profile(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = {r.file_name: tuple(r)[1:] for r in file_profile(lines).collect()}
     assert got == {"f.csv": (3, 1, 1, 1, True), "g.csv": (0, 0, 0, 1, False)}
+
+
+def test_numbering_survives_other_splits(spark):
+    """The number of splits may change between planning and running."""
+    folder = tempfile.mkdtemp(prefix="delivery-resplit-")
+    write(folder, "a.csv", [HEADER] + [record(hotel=f"H{i}") for i in range(400)])
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    spark.conf.set("spark.sql.files.minPartitionNum", "4")
+    try:
+        records = read_delivery_files(spark, folder)
+        spark.conf.set("spark.sql.files.minPartitionNum", "9")
+        assert records.count() == 400
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        if before:
+            spark.conf.set("spark.sql.files.minPartitionNum", before)
+
+
+def test_odd_fields_keep_their_place(spark):
+    long = "x" * 100_000
+    lines = [",b,c", f'"{long}",b', '"a b",c', 'a,"say ""hi""",', '"a,b",NULL,"NULL"']
+    fields = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").select(
+        "i", F.transform(split_fields("line"), field_value).alias("f")
+    )
+    got = [r.f for r in fields.orderBy("i").collect()]
+    assert got == [[None, "b", "c"], [long, "b"], ["a b", "c"], ["a", 'say "hi"', None], ["a,b", None, "NULL"]]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from staymart.operators import dimensions as dims_ops
 from staymart.operators import profiling, quality
-from staymart.operators.fact import Dimensions, build_fact, resolve_keys
+from staymart.operators.fact import Dimensions, build_fact, resolve_keys, with_hotel_unknown
 from staymart.operators.keys import with_dense_key
 from staymart.plans import jobs
 from staymart.plans import mart as mart_plan
@@ -103,8 +104,10 @@ def test_fact_rows_equal_brute_force_join(spark):
 def test_null_safe_fact_has_one_row_per_booking(spark):
     cleaned = _small_cleaned(spark)
     dims = _dims(spark, cleaned)
+    dims = replace(dims, hotel=with_hotel_unknown(dims.hotel))
     fact = build_fact(cleaned, dims, null_safe=True)
     assert fact.count() == cleaned.count()
+    assert fact.join(dims.hotel, "hotel_key", "left_anti").count() == 0
     assert fact.select("booking_key").distinct().count() == cleaned.count()
 
 

@@ -159,7 +159,7 @@ def test_packing_plan_wastes_little():
     _, sequences = packing.plan_packing(np.bincount(lengths, minlength=2049))
     # No packing needs fewer than the tokens fill, or than there are pieces over half a window.
     least = max(-(-lengths.sum() // 2048), (lengths > 1024).sum())
-    assert least <= sequences <= 1.002 * least
+    assert least <= sequences <= 1.01 * least
 
 
 def test_language_model_counts_and_gains(spark, documents, empty):

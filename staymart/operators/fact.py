@@ -20,6 +20,19 @@ from staymart.schemas import BOOKING_ATTR_NATURAL_KEY, FACT_COLUMNS
 from staymart.session import maybe_broadcast
 
 
+# Attributes that a booking needs to get a fact row, in the order they are reported.
+REQUIRED_ATTRIBUTES = (
+    "hotel",
+    "market_segment",
+    "distribution_channel",
+    "country",
+    "meal",
+    "reserved_room_type",
+    "assigned_room_type",
+    "deposit_type",
+)
+
+
 @dataclass
 class Dimensions:
     """The five dimensions a fact build resolves against.
@@ -123,6 +136,19 @@ def resolve_keys(cleaned: DataFrame, dims: Dimensions, null_safe: bool = False)
     return lookup_booking_attr(f, dims.booking_attr, r.get("booking_attr"), null_safe)
 
 
+def load_exceptions(cleaned: DataFrame, dims: Dimensions, booking: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Bookings that the lookups drop or double.
+
+    ``booking`` names the columns that identify one.  Returns them with fact_rows (0, or
+    2 and more) and missing: the required attributes that are NULL, joined by commas.
+    """
+    absent = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_ATTRIBUTES])
+    all_bookings = cleaned.select(*booking, F.lit(0).alias("n"), F.nullif(absent, F.lit("")).alias("missing"))
+    matches = resolve_keys(cleaned, dims).select(*booking, F.lit(1).alias("n"), F.lit(None).cast("string").alias("missing"))
+    counted = all_bookings.unionByName(matches).groupBy(*booking)
+    return counted.agg(F.sum("n").alias("fact_rows"), F.max("missing").alias("missing")).where("fact_rows <> 1")
+
+
 def fact_measures(resolved: DataFrame) -> DataFrame:
     """Fact columns (without the booking key) from key-resolved cleaned rows."""
     return resolved.select(

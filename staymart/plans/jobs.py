@@ -19,6 +19,7 @@ from staymart.operators import fact as fact_ops
 from staymart.operators.keys import with_row_id
 from staymart.operators.staging import children_text, conform, first_refusal, quarantine, typed_field
 from staymart.plans import mart as mart_plan
+from staymart.plans import upkeep
 from staymart.plans.views import VIEW_NAMES, register_views, view_row_counts
 from staymart.schemas import (
     BOOKING_ATTR_NATURAL_KEY,
@@ -441,16 +442,42 @@ def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     return view_row_counts(spark, VIEW_NAMES)
 
 
-def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the saved fact partitioned by hotel_key, sorted by arrival_date_key; read it back."""
+def _clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved fact written partitioned by hotel_key, sorted by arrival_date_key, and read back."""
     fact, _ = warehouse(spark, folder)
     path = f"{new_work_dir(spark, 'clustered_fact')}/fact_booking"
     write_clustered(fact, path, ("hotel_key",), ("arrival_date_key", "booking_key"))
-    return read_table(spark, path).select(
+    return read_table(spark, path)
+
+
+def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact so that hotel and arrival-date filters skip files; return the written rows."""
+    return _clustered_fact(spark, folder).select(
         "booking_key", "hotel_key", "arrival_date_key", "is_canceled", "adr", "est_room_revenue"
     )
 
 
+def fact_booking_layout_skip(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of the written fact that a filter on one hotel and one arrival month reads, for all of them."""
+    _, dims = warehouse(spark, folder)
+    return upkeep.files_per_month(_clustered_fact(spark, folder), dims["dim_date"])
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair a copy of the saved warehouse until its audits pass; return the repaired fact."""
+    fact, dims = warehouse(spark, folder)
+    repaired = upkeep.repair(spark, fact, dims, new_work_dir(spark, "repaired"))
+    return repaired.select(
+        "booking_key", *[fk for fk, _, _ in mart_plan.FOREIGN_KEYS], "total_nights", "est_room_revenue"
+    )
+
+
+def warehouse_catalog(spark: SparkSession, folder: str, database: str = "bookings") -> DataFrame:
+    """Publish the saved warehouse's tables and report views in a named database; list what is there."""
+    fact, dims = warehouse(spark, folder)
+    return upkeep.publish_catalog(spark, database, {"fact_booking": fact, **dims}, new_work_dir(spark, "catalog"))
+
+
 # ---------------------------------------------------------------- saved warehouse: audits
 
 

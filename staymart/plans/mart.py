@@ -118,14 +118,14 @@ def _save(mart: Mart, spark: SparkSession, name: str, df: DataFrame, notify, par
     return saved
 
 
-def build_star(
+def build_dimensions(
     spark: SparkSession,
     cleaned: DataFrame,
     mart: Mart,
     notify: Callable[[str], None] | None = None,
     null_safe: bool = False,
-) -> Mart:
-    """Dimensions and fact from a saved cleaned table (each written with its own load time)."""
+) -> Dimensions:
+    """The five dimensions of a saved cleaned table, each written with its own load time."""
     extracted = {
         "dim_hotel": dims_ops.dim_hotel,
         "dim_date": dims_ops.dim_date,
@@ -150,15 +150,18 @@ def build_star(
         mart.rows[name] = df.count()
     unknown = saved["dim_date"].filter(F.col("full_date") == F.lit("1900-01-01").cast("date")).first()
     mart.unknown_date_key = int(unknown["date_key"])
-    dims = Dimensions(
-        hotel=saved["dim_hotel"],
-        date=saved["dim_date"],
-        market=saved["dim_market"],
-        customer=saved["dim_customer"],
-        booking_attr=saved["dim_booking_attr"],
-        unknown_date_key=mart.unknown_date_key,
-        rows={k.removeprefix("dim_"): v for k, v in mart.rows.items() if k.startswith("dim_")},
-    )
+    return dimensions_of(spark, mart)
+
+
+def build_star(
+    spark: SparkSession,
+    cleaned: DataFrame,
+    mart: Mart,
+    notify: Callable[[str], None] | None = None,
+    null_safe: bool = False,
+) -> Mart:
+    """Dimensions and fact from a saved cleaned table (each written with its own load time)."""
+    dims = build_dimensions(spark, cleaned, mart, notify, null_safe)
     fact = build_fact(cleaned, dims, null_safe=null_safe).withColumn("load_ts", load_stamp(_now()))
     saved_fact = _save(
         mart, spark, "fact_booking", fact, notify, partition_by=("hotel_key",), sort_by=("arrival_date_key", "booking_key")

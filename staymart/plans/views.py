@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.functions.measures import LEAD_TIME_EDGES, LEAD_TIME_LAST
 from staymart.schemas import FACT_COLUMNS, RESORT_HOTEL
 
 VIEW_NAMES = (
@@ -29,19 +30,26 @@ def _src(path: str) -> str:
     return f"parquet.`{escaped}`"
 
 
-def view_sql(tables: Mapping[str, str], resort: str = RESORT_HOTEL) -> dict[str, str]:
-    """SELECT text of each view; ``tables`` maps fact_booking, dim_hotel, dim_date, dim_market to folders."""
+def view_sql(tables: Mapping[str, str], views: Mapping[str, str] | None = None, resort: str = RESORT_HOTEL) -> dict[str, str]:
+    """SELECT text of each view.
+
+    ``tables`` maps fact_booking, dim_hotel, dim_date and dim_market to what stands for them
+    after FROM, and ``views`` does so for the views that others build on (their plain names
+    unless given).
+    """
+    views = views or {name: name for name in VIEW_NAMES}
     fact_cols = ", ".join(f"f.{c}" for c in FACT_COLUMNS if c != "est_room_revenue")
     fact_cols += ", f.est_room_revenue, f.load_ts"
     code = resort.replace("'", "''")
+    buckets = " ".join(f"WHEN lead_time < {bound} THEN '{label}'" for bound, label in LEAD_TIME_EDGES)
     return {
         "v_fact_booking_resort": f"""
             SELECT {fact_cols}
-            FROM {_src(tables['fact_booking'])} f
-            LEFT SEMI JOIN (SELECT hotel_key FROM {_src(tables['dim_hotel'])} WHERE hotel_code = '{code}') h
+            FROM {tables['fact_booking']} f
+            LEFT SEMI JOIN (SELECT hotel_key FROM {tables['dim_hotel']} WHERE hotel_code = '{code}') h
               ON f.hotel_key = h.hotel_key""",
-        "v_booking_active_resort": """
-            SELECT * FROM v_fact_booking_resort WHERE is_canceled = 0""",
+        "v_booking_active_resort": f"""
+            SELECT * FROM {views['v_fact_booking_resort']} WHERE is_canceled = 0""",
         "v_kpi_adr_month_resort": f"""
             SELECT ym,
                    CASE WHEN den <> 0 THEN
@@ -51,8 +59,8 @@ def view_sql(tables: Mapping[str, str], resort: str = RESORT_HOTEL) -> dict[str,
             FROM (SELECT date_format(d.full_date, 'yyyy-MM') AS ym,
                          sum(f.adr * f.total_nights) AS num,
                          sum(f.total_nights) AS den
-                  FROM v_booking_active_resort f
-                  JOIN {_src(tables['dim_date'])} d ON d.date_key = f.arrival_date_key
+                  FROM {views['v_booking_active_resort']} f
+                  JOIN {tables['dim_date']} d ON d.date_key = f.arrival_date_key
                   GROUP BY date_format(d.full_date, 'yyyy-MM')) a""",
         "v_kpi_cancel_by_channel_resort": f"""
             SELECT distribution_channel,
@@ -62,24 +70,20 @@ def view_sql(tables: Mapping[str, str], resort: str = RESORT_HOTEL) -> dict[str,
             FROM (SELECT m.distribution_channel,
                          sum(CAST(f.is_canceled AS BIGINT)) AS canceled,
                          count(*) AS bookings
-                  FROM v_fact_booking_resort f
-                  JOIN {_src(tables['dim_market'])} m ON m.market_key = f.market_key
+                  FROM {views['v_fact_booking_resort']} f
+                  JOIN {tables['dim_market']} m ON m.market_key = f.market_key
                   GROUP BY m.distribution_channel) a""",
-        "v_kpi_leadtime_buckets_resort": """
+        "v_kpi_leadtime_buckets_resort": f"""
             SELECT bucket, count(*) AS bookings
-            FROM (SELECT CASE WHEN lead_time < 7 THEN '<1w'
-                              WHEN lead_time < 30 THEN '1w–1m'
-                              WHEN lead_time < 90 THEN '1–3m'
-                              WHEN lead_time < 180 THEN '3–6m'
-                              ELSE '6m+' END AS bucket
-                  FROM v_booking_active_resort) b
+            FROM (SELECT CASE {buckets} ELSE '{LEAD_TIME_LAST}' END AS bucket
+                  FROM {views['v_booking_active_resort']}) b
             GROUP BY bucket""",
     }
 
 
 def register_views(spark: SparkSession, tables: Mapping[str, str], resort: str = RESORT_HOTEL) -> list[str]:
-    """Create or replace the five views; returns their names."""
-    for name, body in view_sql(tables, resort).items():
+    """Create or replace the five views over table folders; returns their names."""
+    for name, body in view_sql({t: _src(path) for t, path in tables.items()}, resort=resort).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
     return list(VIEW_NAMES)
 

@@ -12,8 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.plans.mart import Mart, build_mart
-from staymart.plans.mart import TABLE_ORDER
+from staymart.operators import fact as fact_ops
+from staymart.operators.cleaning import clean
+from staymart.operators.staging import conform
+from staymart.plans.mart import TABLE_ORDER, Mart, build_dimensions, build_mart
+from staymart.schemas import RAW_COLUMNS
 from staymart.session import new_work_dir
 from staymart.sources.delivery import malformed_records, read_delivery_files
 from staymart.sources.tables import read_table, write_table
@@ -55,3 +58,12 @@ def described_bookings(spark: SparkSession, mart: Mart) -> DataFrame:
         "meal", "reserved_room_type", "assigned_room_type", "deposit_type", "agent", "company", "is_canceled", "lead_time",
         "stays_weekend_nights", "stays_week_nights", "total_nights", "adults", "children", "babies", "adr", "est_room_revenue",
     )
+
+
+def load_exceptions(spark: SparkSession, files: str) -> DataFrame:
+    """Delivered bookings that a load of these files would drop or double, by file and line."""
+    root, source = new_work_dir(spark, "load-exceptions"), ("file_name", "line_no")
+    records = read_delivery_files(spark, files).select(*source, *RAW_COLUMNS)
+    write_table(clean(conform(records, keep=source), keep=source), f"{root}/cleaned")
+    cleaned = read_table(spark, f"{root}/cleaned")
+    return fact_ops.load_exceptions(cleaned, build_dimensions(spark, cleaned, Mart(root)), source)

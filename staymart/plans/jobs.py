@@ -453,7 +453,7 @@ def _clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
 def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact so that hotel and arrival-date filters skip files; return the written rows."""
     return _clustered_fact(spark, folder).select(
-        "booking_key", "hotel_key", "arrival_date_key", "is_canceled", "adr", "est_room_revenue"
+        "booking_key", F.col("hotel_key").cast("long").alias("hotel_key"), "arrival_date_key", "is_canceled", "adr", "est_room_revenue"
     )
 
 

@@ -40,7 +40,8 @@ def repair(spark: SparkSession, fact: DataFrame, dims: Mapping[str, DataFrame],
         judged.where("reason is null").drop("reason"), f"{root}/fact_booking", ("hotel_key",), ("arrival_date_key", "booking_key")
     )
     write_table(judged.where("reason is not null"), f"{root}/refused_fact_booking")
-    saved = read_table(spark, f"{root}/fact_booking")
+    # The key of a partition folder is read back as the smallest type that fits.
+    saved = read_table(spark, f"{root}/fact_booking").withColumn("hotel_key", F.col("hotel_key").cast("long"))
     run_audit_suite(audit_figures(saved, members), f"{root}/audit")
     return saved
 
@@ -85,7 +86,7 @@ def files_per_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     arrival_date_key.  Returns one row per hotel_key and ym with bookings: bookings,
     files_read, hotel_files (all files of the hotel) and files_total.
     """
-    rows = fact.select("hotel_key", "arrival_date_key", F.col("_metadata.file_path").alias("file"))
+    rows = fact.select(F.col("hotel_key").cast("long").alias("hotel_key"), "arrival_date_key", F.col("_metadata.file_path").alias("file"))
     files = rows.groupBy(F.col("hotel_key").alias("_hotel"), "file").agg(
         F.min("arrival_date_key").alias("low"), F.max("arrival_date_key").alias("high")
     )

@@ -26,8 +26,8 @@ from staymart.llm.words import find_words, mix, text_buffer
 
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 17
-CLASSES = 32
-OWN_CLASS = 18
+CLASSES = 64
+OWN_CLASS = 44
 FEATURES = 1 << 13
 PACE = 0.1
 _END, _RARE = CLASSES - 1, CLASSES - 2

@@ -175,6 +175,14 @@ def test_language_model_counts_and_gains(spark, documents, empty):
     assert lm.score_texts(empty, empty).count() == 0
 
 
+def test_frequent_words_have_classes_of_their_own(spark):
+    words = [f"{a}{b}ing" for a in "bcdfg" for b in "aeioubcd"]
+    training = spark.createDataFrame([(" ".join(words),)] * 3, "text string")
+    counts = training.select("text").mapInArrow(lm._count, "word long, form int, n long").groupBy("word").agg(F.min("form").alias("form"), F.sum("n").alias("n"))
+    vocabulary, _ = lm.fit(counts, training)
+    assert len(set(vocabulary.classes.tolist()) - {-1}) == len(words) + 1
+
+
 def test_languages_by_held_out_accuracy(spark, empty):
     stems = {"xx": "aeiou", "yy": "zwkrt"}
     word = lambda letters: "".join(RNG.choices(letters + "mn", k=5))

@@ -6,8 +6,10 @@ similarity 1 with itself.  A few hundred landmark texts span the kernel's space
 (Nystroem's method), and ridge regression in it separates each language from the rest.
 A batch of texts is scored by matrix products of its presence rows.
 
-The model is fitted on a bounded sample, the documents with the smallest hashes of
-their ids; every document is scored over its whole text.
+The model is fitted on a bounded sample, in each language the documents with the smallest
+hashes of their ids.  Rare languages give all their documents and common ones share the
+rest of the sample, so every language is learned however large the corpus is.  Every
+document is scored over its whole text.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.llm.words import lowered, text_buffer
 
 SAMPLE_DOCUMENTS = 3000
+#: Documents that a language gives at least, if it has them, however many languages there are.
+LEAST_DOCUMENTS = 20
 LANDMARKS = 300
 RIDGE = 1e-2
 #: The answer for a text without letters.
@@ -77,6 +81,28 @@ def has_letter(texts: pa.Array) -> np.ndarray:
     return found
 
 
+def fair_share(counts: list[int], total: int) -> int:
+    """The most that each may give so that all together give no more than ``total``."""
+    left = total
+    for i, n in enumerate(sorted(counts)):
+        share = left // (len(counts) - i)
+        if n > share:
+            return share
+        left -= n
+    return max(counts, default=0)
+
+
+def draw_sample(usable: DataFrame, sample_documents: int) -> DataFrame:
+    """The chosen documents (doc_id, lang) of each language."""
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n")).toArrow().to_pandas()
+    share = max(fair_share(counts["n"].tolist(), sample_documents), LEAST_DOCUMENTS)
+    sizes = usable.sparkSession.createDataFrame(counts.values.tolist(), "lang string, n long")
+    # Of a common language only a few times its share is ranked.
+    few = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("n")) < 4 * share)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return few.select("doc_id", "lang", rank.alias("rank")).where(F.col("rank") <= share).select("doc_id", "lang").distinct()
+
+
 def fit(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
     """Fit a model on documents (doc_id, text, lang); None when none has both a text and a language."""
 
@@ -87,8 +113,7 @@ def fit(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Langu
                 yield pa.RecordBatch.from_arrays([part["lang"], pa.array([b.tobytes() for b in bits], pa.binary())], ["lang", "bits"])
 
     usable = documents.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).distinct()
-    sample = usable.join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    sample = usable.join(F.broadcast(draw_sample(usable, sample_documents)), ["doc_id", "lang"]).select("text", "lang")
     rows = sample.mapInArrow(packed, "lang string, bits binary").toArrow().to_pandas().sort_values(["lang", "bits"])
     if rows.empty:
         return None

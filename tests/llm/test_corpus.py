@@ -197,6 +197,17 @@ def test_languages_by_held_out_accuracy(spark, empty):
     assert {r.lang_pred for r in language.identify_language(table, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_learned_from_a_small_sample(spark):
+    stems = {"xx": "aeiou", "yy": "zwkrt", "rare": "bcdfg"}
+    word = lambda letters: "".join(RNG.choices(letters + "mn", k=5))
+    langs = ["rare" if i % 250 == 0 else "xx" if i % 2 else "yy" for i in range(3000)]
+    table = spark.createDataFrame([(i, " ".join(word(stems[k]) for _ in range(20)), k) for i, k in enumerate(langs)], "doc_id long, text string, lang string")
+    model = language.fit(table, sample_documents=60)
+    assert model.languages == ["rare", "xx", "yy"]
+    got = {r.doc_id: r.lang_pred for r in language.identify_language(table, model).collect()}
+    assert all(got[i] == "rare" for i in range(0, 3000, 250))
+
+
 @pytest.fixture(scope="module")
 def marked(spark):
     """Good and bad, clean and toxic made-up texts: bad ones shout, toxic ones say 'vilword'."""

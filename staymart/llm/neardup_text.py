@@ -15,8 +15,9 @@ documents form a group.
    agreement.  Pairs that may reach the limit are confirmed on the full sets.
 
 A cluster too large for one task is dealt out over blocks.  A few of its members
-visit every block and tie the blocks' groups together; then those outside the
-largest group visit every block, so no link between two groups is lost.
+visit every block and tie the blocks' groups together.  Then sets that agree on a
+band but are in different groups are compared: each band's sets are dealt out as
+pairs of blocks, so no task holds more than two blocks and no link is lost.
 """
 
 from __future__ import annotations
@@ -162,7 +163,7 @@ def linked_pairs(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], si
 
 
 def _link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, bounds in whole_groups(batches, "cluster", "block"):
+    for table, bounds in whole_groups(batches, "bucket", "low", "high"):
         ids, groups = table["doc_id"].to_numpy(), table["component"].to_numpy()
         shingle_bytes, signature_bytes = table["shingles"].to_pylist(), table["signature"].to_pylist()
         links = []
@@ -176,12 +177,40 @@ def _link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links_in_blocks(members: DataFrame) -> DataFrame:
-    """Confirmed links among the rows of each (cluster, block)."""
-    keys = ["cluster", "block"]
+    """Confirmed links among the rows of each (bucket, low, high)."""
+    keys = ["bucket", "low", "high"]
     dealt = members.select(*keys, "doc_id", "component", "shingles", "signature").repartition(*keys)
     return dealt.sortWithinPartitions(*keys).mapInArrow(_link, "u long, v long")
 
 
+def pairs_of_blocks(placed: DataFrame, size: int) -> DataFrame:
+    """Deal out the members of each bucket so that those of different components meet.
+
+    ``placed`` has bucket, doc_id and component.  The largest component of a bucket and
+    all its other members fill blocks of about ``size`` of their own, and every pair of
+    blocks meets except two of the largest component.  Buckets of one component are left
+    out.  Returns bucket, low, high (the two blocks), doc_id, component.
+    """
+    counted = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = counted.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"), F.sum("n").alias("n")
+    )
+    blocks = lambda n: F.ceil(n / size).cast("int")
+    buckets = buckets.where("n > inside").select(
+        "bucket", "main", blocks(F.col("n") - F.col("inside")).alias("outer"), blocks(F.col("inside")).alias("inner")
+    )
+    inside = F.col("component") == F.col("main")
+    deal = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    last = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    return (
+        placed.join(buckets, "bucket")
+        .withColumn("home", F.when(inside, F.col("outer") + deal(F.col("inner"))).otherwise(deal(F.col("outer"))))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .where("home <> other")  # members of one block meet wherever it is paired
+        .select("bucket", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"), "doc_id", "component")
+    )
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose five-word shingle sets overlap by 75 % or more.
 
@@ -222,23 +251,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     visits = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("members")) < VISITORS
     first_pass = (
-        members.where(~visits | (F.col("blocks") == 1)).withColumn("block", F.col("home"))
-    ).unionByName(members.where(visits & (F.col("blocks") > 1)).withColumn("block", everywhere))
-    links = saved(_links_in_blocks(first_pass))
+        members.where(~visits | (F.col("blocks") == 1)).withColumn("low", F.col("home"))
+    ).unionByName(members.where(visits & (F.col("blocks") > 1)).withColumn("low", everywhere))
+    links = saved(_links_in_blocks(first_pass.withColumn("high", F.col("low")).withColumnRenamed("cluster", "bucket")))
 
     split = members.where("blocks > 1")
     if not split.isEmpty():
-        found = connected_components(links)
-        labelled = split.drop("component").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        found = connected_components(links).withColumnRenamed("node", "doc_id")
+        labelled = split.select("doc_id").distinct().join(found, "doc_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        counted = labelled.groupBy("cluster", "component").agg(F.count("*").alias("n"))
-        largest = counted.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-        labelled = labelled.join(largest, "cluster")
-        outside = F.col("component") != F.col("main")
-        second_pass = labelled.where(~outside).withColumn("block", F.col("home")).unionByName(
-            labelled.where(outside).withColumn("block", everywhere)
-        )
-        links = links.unionByName(_links_in_blocks(second_pass))
+        placed = saved(banded.withColumnRenamed("key", "bucket").join(labelled, "doc_id").distinct())
+        dealt = pairs_of_blocks(placed, BLOCK_DOCUMENTS)
+        sets = split.select("doc_id", "shingles", "signature")
+        links = links.unionByName(_links_in_blocks(dealt.join(sets.hint("merge"), "doc_id")))
 
     component = connected_components(links).withColumnRenamed("node", "first_id")
     grouped = (

@@ -78,6 +78,18 @@ def test_split_clusters_lose_no_link(documents, monkeypatch):
     assert {tuple(r) for r in neardup_text.near_duplicates(documents).collect()} == whole
 
 
+def test_alike_documents_never_fill_one_task(spark):
+    """Documents that all share a band but have no links stay dealt out over small groups."""
+    placed = spark.range(600).selectExpr("7L as bucket", "id as doc_id", "if(id < 200, 0L, id) as component")
+    dealt = neardup_text.pairs_of_blocks(placed, 50).toPandas()
+    groups = [set(g) for _, g in dealt.groupby(["low", "high"])["doc_id"]]
+    assert max(map(len, groups)) < 4 * 50  # two blocks of about 50
+    met = np.zeros((600, 600), bool)
+    for group in groups:
+        met[np.ix_(list(group), list(group))] = True
+    assert met[200:].all()
+
+
 def test_linked_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((5, 16))

@@ -4,12 +4,17 @@ The index stores where each word that occurs in the benchmark stands in each
 document.  A phrase is looked up from its rarest word: every posting of that word,
 shifted by the word's offset in the item, gives an alignment of item and document.
 The postings of the item's other words are then intersected with the alignment,
-and runs of consecutive agreeing words are the matches.  Everything is DataFrame
+and runs of consecutive agreeing words are the matches.
+
+Proximity matches come from the same index: passages of which most words stand near
+their places, though some were changed, left out or inserted.  Everything is DataFrame
 code; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ from staymart.session import maybe_broadcast
 WINDOW_WORDS = 13
 #: A document is contaminated when one word in so many lies in a match.
 HIT_SHARE = 20
+#: A proximity match may lack one word in so many, and its words may be shifted by so many places.
+LACKING_SHARE, SLOP = 4, 3
 #: Neighbouring positions that are joined together.
 POSITION_BLOCK = 64
 
@@ -100,6 +107,79 @@ def find_matches(items: DataFrame, postings: DataFrame, words: int, window: int
     return spans.where(long_enough).select("document", "item", "first", "last")
 
 
+@dataclass
+class PassageIndex:
+    """The benchmark's words by item (named: item, item_id) and their postings in the documents."""
+
+    names: DataFrame
+    items: DataFrame
+    postings: DataFrame
+    words: int
+
+
+def index_passages(documents: DataFrame, benchmark: DataFrame) -> PassageIndex:
+    placed = saved(item_words(benchmark))
+    vocabulary = saved(placed.select("word").distinct().select(F.monotonically_increasing_id().alias("term"), "word"))
+    items = placed.join(vocabulary, "word").drop("word")
+    words = placed.count()
+    names = placed.select("item", F.col("item_id").cast("string").alias("item_id")).distinct()
+    return PassageIndex(names, items, build_index(documents, vocabulary, words), words)
+
+
+def find_near_passages(index: PassageIndex, window: int = WINDOW_WORDS) -> DataFrame:
+    """Passages of the benchmark that documents have nearly word for word.
+
+    A passage is ``window`` consecutive words of an item, or all words of a shorter one.
+    It matches when at least three quarters of its words stand within ``SLOP`` places of
+    where they would in a copy; exact copies match too.  Returns doc_id, item_id, first
+    and last (places in the document); overlapping matches with an item are one.
+    """
+    items, postings = index.items, index.postings
+    size = F.least(F.col("words"), F.lit(window))
+    lacking = F.floor(size / LACKING_SHARE)
+    starts = lambda at: F.explode(F.sequence(F.greatest(at - size + 1, F.lit(0)), F.least(at, F.col("words") - size)))
+    # A match lacks too few words to lack all of its passage's rarest ones.
+    frequency = postings.groupBy("term").agg(F.count("*").alias("n"))
+    counted = items.join(frequency, "term", "left").withColumn("start", starts(F.col("at")))
+    rank = F.row_number().over(Window.partitionBy("item", "start").orderBy(F.coalesce("n", F.lit(0)), "at"))
+    rarest = counted.withColumn("rank", rank).where(F.col("rank") <= lacking + 1).select("item", "at", "term", "words").distinct()
+    shift = (F.col("place") - F.col("at")).alias("shift")
+    aligned = postings.join(maybe_broadcast(rarest, index.words), "term").select("document", "item", "words", shift).distinct()
+
+    block = lambda place: F.floor(place / POSITION_BLOCK)
+    blocks = F.sequence(block(F.col("shift") - SLOP), block(F.col("shift") + F.col("words") - 1 + SLOP))
+    listed = items.groupBy("item").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "term"))), lambda x: x["term"]).alias("terms"))
+    near = aligned.withColumn("block", F.explode(blocks)).join(maybe_broadcast(listed, index.words), "item")
+    due = F.col("place") - F.col("shift")
+    around = F.sequence(F.greatest(due - SLOP, F.lit(0)), F.least(due + SLOP, F.col("words") - 1))
+    agreeing = (
+        postings.where("term >= 0")
+        .select("document", "place", "term", block(F.col("place")).alias("block"))
+        .join(near, ["document", "block"])
+        .where(due.between(-SLOP, F.col("words") - 1 + SLOP))
+        .withColumn("at", F.explode(F.filter(around, lambda at: F.get("terms", at.cast("int")) == F.col("term"))))
+        .select("document", "item", "words", "shift", "place", "at")
+    )
+    passages = agreeing.withColumn("start", starts(F.col("at"))).groupBy("document", "item", "words", "shift", "start")
+    found = passages.agg(
+        F.least(F.size(F.collect_set("at")), F.size(F.collect_set("place"))).alias("found"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+    )
+    spans = found.where(F.col("found") >= size - lacking).select("document", "item", "first", "last").distinct()
+    order = Window.partitionBy("document", "item").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1)))
+    merged = apart.withColumn("match", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("document", "item", "match")
+    ids = postings.where("term = -1").select("document", "doc_id").distinct()
+    return (
+        merged.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .join(index.names, "item")
+        .join(ids, "document")
+        .select("doc_id", "item_id", "first", "last")
+    )
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """How much of each document (doc_id, text) consists of passages of the benchmark (item_id, text).
 
@@ -109,17 +189,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     n_words, n_hit (words inside a passage), n_items, item_ids (the items found,
     sorted as strings), contaminated (at least one word in twenty is hit).
     """
-    placed = saved(item_words(benchmark))
-    vocabulary = saved(placed.select("word").distinct().select(F.monotonically_increasing_id().alias("term"), "word"))
-    items = placed.join(vocabulary, "word").drop("word")
-    words = placed.count()
-    postings = build_index(documents, vocabulary, words)
+    index = index_passages(documents, benchmark)
+    postings = index.postings
 
-    matches = saved(find_matches(items, postings, words, window))
+    matches = saved(find_matches(index.items, postings, index.words, window))
     places = matches.select("document", F.explode(F.sequence("first", "last")).alias("place")).distinct()
     hits = places.groupBy("document").agg(F.count("*").alias("n_hit"))
-    names = placed.select("item", F.col("item_id").cast("string").alias("item_id")).distinct()
-    found = matches.join(names, "item").groupBy("document").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    found = matches.join(index.names, "item").groupBy("document").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     # A document's only or last blank entry follows its last word; another one comes before its first.
     sizes = postings.where("term = -1").groupBy("document", "doc_id").agg((F.max("place") - F.count("*") + 1).alias("n_words"))
     joined = sizes.join(hits, "document", "left").join(found, "document", "left")

@@ -133,6 +133,20 @@ def test_benchmark_passages_match_brute_force(spark, documents, empty):
     assert decontamination.find_contamination(empty, benchmark).count() == 0
 
 
+def test_altered_benchmark_passages_are_found_nearby(spark):
+    item = [f"w{i}" for i in range(39)]
+    changed = [f"x{i}" if i % 6 == 5 else w for i, w in enumerate(item)]
+    longer = [w for i, w in enumerate(item) for w in ([w, "more"] if i % 7 == 6 else [w])]
+    texts = [["a", "b", *changed, "c"], longer, item[::-1], item[::4] * 3, item]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    exact = {r.doc_id for r in decontamination.find_contamination(table, benchmark).where("n_hit > 0").collect()}
+    near = decontamination.find_near_passages(decontamination.index_passages(table, benchmark)).collect()
+    assert exact == {4}
+    # A text that begins with a word has it at place 0.
+    assert {tuple(r) for r in near} == {(0, "7", 2, 40), (1, "7", 0, len(longer) - 1), (4, "7", 0, 38)}
+
+
 def test_repeated_passages_match_brute_force(documents, empty):
     seen, want = set(), {}
     for i, text in corpus():

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import chat, decontamination, language, lm, neardup_text, neardup_vectors, packing, quality, repeats, toxicity
+from staymart.llm import chat, decontamination, language, lines, lm, neardup_text, neardup_vectors, packing, quality, repeats, toxicity
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,3 +83,9 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training dialogue for each of its speakers."""
     return chat.rotate_perspectives(read_corpus(spark, folder, "conversations"))
+
+
+def remove_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped from every document because five documents or more have them, with a digest of the rest."""
+    cleaned = lines.drop_shared_lines(read_corpus(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("remaining", 256).alias("kept_sha256"))

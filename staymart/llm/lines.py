@@ -178,8 +178,9 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
     texts = documents.select("doc_id", "text")
     suspects = suspected_repeats(texts, min_chars)
     counted = suspects.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
-    shared = counted.where(F.col("n") >= min_documents).select("key", "keeper")
-    # A key that very many documents share makes a large partition here, which adaptive execution splits.
+    # A line that very many documents share makes a large partition of the join below.  Adaptive execution
+    # splits it, as long as both sides are plain tables.
+    shared = saved(counted.where(F.col("n") >= min_documents).select("key", "keeper"))
     lost = suspects.join(shared.hint("merge"), "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     drops = lost.groupBy(F.col("doc_id").alias("from")).agg(F.collect_set("key").alias("drop"))
     joined = texts.join(drops.hint("merge"), F.col("doc_id").eqNullSafe(F.col("from")), "left")

@@ -30,43 +30,50 @@ def build_dimension(
     natural_key: Sequence[str | Column],
     key_name: str,
     drop_null: bool = False,
+    known: DataFrame | None = None,
+    after: int = 0,
 ) -> DataFrame:
     """Distinct natural-key rows of ``df`` with a dense key in natural-key order.
 
     ``natural_key`` entries may be expressions with aliases; NULL is a value
-    of its own unless ``drop_null`` removes rows with a NULL part.
+    of its own unless ``drop_null`` removes rows with a NULL part.  To extend a dimension,
+    give its members as ``known``, which get no new key, and in ``after`` the highest key in use.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in natural_key]
     members = df.select(*cols)
     names = members.columns
     if drop_null:
         members = members.dropna(how="any")
-    return with_dense_key(members.distinct(), key_name, names)
+    members = members.distinct()
+    if known is not None:
+        same = [members[c].eqNullSafe(known[c]) for c in names]
+        members = members.join(known, same, "left_anti")
+    return with_dense_key(members, key_name, names).withColumn(key_name, F.col(key_name) + after)
 
 
-def dim_hotel(cleaned: DataFrame) -> DataFrame:
+def dim_hotel(cleaned: DataFrame, **extending) -> DataFrame:
     """One member per distinct non-NULL hotel name, compared exactly."""
-    return build_dimension(cleaned, [F.col("hotel").alias("hotel_code")], "hotel_key", drop_null=True)
+    return build_dimension(cleaned, [F.col("hotel").alias("hotel_code")], "hotel_key", drop_null=True, **extending)
 
 
-def dim_market(cleaned: DataFrame) -> DataFrame:
+def dim_market(cleaned: DataFrame, **extending) -> DataFrame:
     """Distinct (segment, channel) pairs, NULL parts kept."""
-    return build_dimension(cleaned, MARKET_NATURAL_KEY, "market_key")
+    return build_dimension(cleaned, MARKET_NATURAL_KEY, "market_key", **extending)
 
 
-def dim_customer(cleaned: DataFrame) -> DataFrame:
+def dim_customer(cleaned: DataFrame, **extending) -> DataFrame:
     """Distinct (country, type, repeat flag); a missing flag counts as 0."""
     cols = [
         "country",
         "customer_type",
         F.coalesce(F.col("is_repeated_guest"), F.lit(0).cast("smallint")).alias("is_repeated_guest"),
     ]
-    return build_dimension(cleaned, cols, "customer_key")
+    return build_dimension(cleaned, cols, "customer_key", **extending)
 
 
-def dim_booking_attr(cleaned: DataFrame) -> DataFrame:
+def dim_booking_attr(cleaned: DataFrame, **extending) -> DataFrame:
     """Distinct meal, room types, deposit type, agent and company."""
-    return build_dimension(cleaned, BOOKING_ATTR_NATURAL_KEY, "booking_attr_key")
+    return build_dimension(cleaned, BOOKING_ATTR_NATURAL_KEY, "booking_attr_key", **extending)
 
 
 def date_bounds(
@@ -122,6 +129,30 @@ def dim_date(cleaned: DataFrame) -> DataFrame:
     return calendar(date_spine(cleaned.sparkSession, lo, hi), (lo, hi))
 
 
+def new_days(dim_date: DataFrame, cleaned: DataFrame, after: int) -> DataFrame:
+    """Days that a calendar lacks to reach from its own bounds to the earliest and latest arrival.
+
+    They get the keys from ``after`` + 1 on, in the order of the days.  The unknown day is
+    among them only if the calendar has none.
+    """
+    unknown = F.lit(UNKNOWN_DATE).cast("date")
+    lo, hi, has_unknown = dim_date.agg(
+        *(bound(F.when(F.col("full_date") != unknown, F.col("full_date"))) for bound in (F.min, F.max)),
+        F.coalesce(F.max(F.col("full_date") == unknown), F.lit(False)),
+    ).first()
+    first, last = cleaned.where(F.col("arrival_date") != unknown).agg(F.min("arrival_date"), F.max("arrival_date")).first()
+    day, spans = dt.timedelta(days=1), []
+    if first is not None:
+        spans = [(first, last)] if lo is None else [(first, lo - day), (hi + day, last)]
+    if not has_unknown:
+        spans.append((dt.date.fromisoformat(UNKNOWN_DATE),) * 2)
+    days = date_spine(cleaned.sparkSession, dt.date.min + day, dt.date.min)  # none
+    for start, end in spans:
+        days = days.unionByName(date_spine(cleaned.sparkSession, start, end).withColumn("date_key", F.col("date_key") + after))
+        after += max((end - start).days + 1, 0)
+    return days.select("date_key", "full_date", *calendar_attributes("full_date"))
+
+
 def dim_hotel_case_insensitive(cleaned: DataFrame, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """Hotel dimension where names equal up to case and accents are one member.
 

@@ -149,9 +149,10 @@ def load_exceptions(cleaned: DataFrame, dims: Dimensions, booking: tuple[str, ..
     return counted.agg(F.sum("n").alias("fact_rows"), F.max("missing").alias("missing")).where("fact_rows <> 1")
 
 
-def fact_measures(resolved: DataFrame) -> DataFrame:
-    """Fact columns (without the booking key) from key-resolved cleaned rows."""
+def fact_measures(resolved: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact columns (without the booking key) from key-resolved cleaned rows, after those named in ``keep``."""
     return resolved.select(
+        *keep,
         "hotel_key",
         "arrival_date_key",
         "market_key",

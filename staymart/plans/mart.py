@@ -3,8 +3,8 @@
 Each layer is written before the next one reads it.  That cuts the lineage
 (the raw feed is parsed once, not once per dimension), makes surrogate keys
 stable, and gives the planner exact sizes for the dimension broadcasts.
-Every table write replaces the earlier table through Spark's commit
-protocol, so a rerun after a stop replaces whatever the stopped run left.
+Every table write replaces the earlier table once it is complete, so a rerun after
+a stop replaces whatever the stopped run left.
 """
 
 from __future__ import annotations
@@ -85,13 +85,22 @@ FOREIGN_KEYS = (
 
 @dataclass
 class Mart:
-    """Paths and row counts of a built warehouse, plus its report frames."""
+    """Paths and row counts of a built warehouse, plus its report frames.
+
+    A warehouse that grows by loads has a folder ``load=<name>`` in each table for each.
+    """
 
     root: str
     paths: dict[str, str] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     unknown_date_key: int | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    load: str | None = None
+
+    def place(self, name: str) -> str:
+        """Where this build writes a table."""
+        path = f"{self.root.rstrip('/')}/{name}"
+        return f"{path}/load={self.load}" if self.load else path
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The saved table; one frame per table, so its file listing is done once."""
@@ -105,12 +114,8 @@ def _now() -> dt.datetime:
 
 
 def _save(mart: Mart, spark: SparkSession, name: str, df: DataFrame, notify, partition_by=(), sort_by=()) -> DataFrame:
-    path = f"{mart.root.rstrip('/')}/{name}"
-    if partition_by:
-        write_clustered(df, path, partition_by, sort_by)
-    else:
-        write_table(df, path)
-    mart.paths[name] = path
+    path = mart.place(name)
+    mart.paths[name] = write_clustered(df, path, partition_by, sort_by) if partition_by else write_table(df, path)
     mart.frames.pop(name, None)
     saved = mart.table(spark, name)
     if notify is not None:
@@ -242,6 +247,7 @@ def build_mart(
     null_safe: bool = False,
     publish: bool = True,
     checks: bool = True,
+    load: str | None = None,
 ) -> Mart:
     """Run the whole build from raw booking text into folders under ``root``.
 
@@ -249,15 +255,13 @@ def build_mart(
     ``publish`` registers the five views and ``checks`` saves the checks
     table; a job that only needs the tables can skip both.
     """
-    mart = Mart(root=root)
+    mart = Mart(root=root, load=load)
     cleaned = load_layers(spark, raw, mart, notify)
     build_star(spark, cleaned, mart, notify, null_safe=null_safe)
     if publish:
         register_views(spark, mart.paths)
     if checks:
-        checks_path = f"{root.rstrip('/')}/checks"
-        write_table(build_checks(spark, mart).coalesce(1), checks_path)
-        mart.paths["checks"] = checks_path
+        mart.paths["checks"] = write_table(build_checks(spark, mart).coalesce(1), mart.place("checks"))
     return mart
 
 

@@ -1,8 +1,7 @@
 """Named views over the saved warehouse tables.
 
-The views are SQL text over the table folders, so every query re-reads the
-folder and a later load shows through without re-publishing.  Their
-definitions match the DataFrame reports in ``staymart.operators.reports``:
+The views are SQL text over the table folders of one build, and each build publishes
+them anew.  Their definitions match the DataFrame reports in ``staymart.operators.reports``:
 the rates are rounded half away from zero on exact integers.
 """
 

@@ -33,8 +33,8 @@ UNQUOTED_NULLS = ("NULL", "\\N", "")
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
 
-def raw_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file under ``path`` with the metadata needed to number them."""
+def raw_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of every file under ``path`` (a folder or files) with the metadata needed to number them."""
     return with_line_metadata(spark.read.option("lineSep", "\n").text(path))
 
 
@@ -48,7 +48,7 @@ def with_line_metadata(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, saved_at: str | None = None) -> DataFrame:
     """(file_name, line_no, line) from ``with_line_metadata`` output.
 
     Positions come from ``monotonically_increasing_id`` over the scan: rows
@@ -56,10 +56,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     split's first position is the index inside the split.  The per-split
     table (line count, first position, lines in the file's earlier splits)
     has one row per split; it is counted, and broadcast when that count fits
-    the budget.
+    the budget.  The lines' copy lies in ``saved_at``, or in a new work folder.
     """
     spark = raw.sparkSession
-    path = new_work_dir(spark, "delivery-lines")
+    path = saved_at or new_work_dir(spark, "delivery-lines")
     write_table(raw.withColumn("_pos", F.monotonically_increasing_id()), path)
     tagged = read_table(spark, path)
     splits = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
@@ -110,7 +110,7 @@ def parse_records(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_
     )
 
 
-def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
+def read_delivery_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """All records of the delivery files under ``path``, as text, with file_name and line_no."""
     return parse_records(number_lines(raw_text_lines(spark, path)))
 

@@ -1,15 +1,16 @@
 """Saving and loading warehouse tables as Parquet folders.
 
-Every write replaces the table's earlier contents through Spark's file commit
-protocol, which publishes ``_SUCCESS`` only after all tasks committed.
-``read_table`` refuses a folder without it, so a job that stopped half way
-never leaves a partial table that reads as complete.
+Spark's file commit protocol publishes ``_SUCCESS`` only after all tasks committed.  A
+table that is written again gets a new version, a folder ``<table>.v2``, ``<table>.v3``
+and so on beside the first, and ``read_table`` takes the newest one with ``_SUCCESS``.
+That one file is the switch: a job that stops at any moment leaves either the earlier
+table or the new one, and never a partial or missing one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,43 +64,63 @@ def _looks_like_table(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
-) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing its earlier contents.
-
-    A table that is there stays readable until the new one is complete; it is
-    then kept beside it as ``_before-<name>-<id>``, for the owner to remove.
-    Refuses to overwrite a folder that holds anything but a table, so a
-    wrong path cannot wipe unrelated files.
+def table_versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions of the table at ``path`` and whether each is complete; the first is version 1."""
+    folder = path.rstrip("/")
+    parent, _, name = folder.rpartition("/")
+    fs, p = fs_path(spark, parent)
+    if not fs.exists(p):
+        return {}
+    numbers = [
+        int(found.group(1) or 1)
+        for status in fs.listStatus(p)
+        if (found := re.fullmatch(re.escape(name) + r"(?:\.v([0-9]+))?", status.getPath().getName()))
+    ]
+    return {n: is_complete(spark, _version_path(folder, n)) for n in numbers}
+
+
+def _version_path(path: str, version: int) -> str:
+    return path if version == 1 else f"{path}.v{version}"
+
+
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version, or None."""
+    complete = [n for n, done in table_versions(spark, path).items() if done]
+    return _version_path(path.rstrip("/"), max(complete)) if complete else None
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the newest version of the Parquet table at ``path``; returns its folder.
+
+    Earlier versions stay for readers that have them open, and for their owner to remove.
+    Refuses to write into a folder that holds anything but a table, so a wrong path cannot
+    wipe unrelated files.  One job at a time may write a table.
     """
-    spark = df.sparkSession
-    if mode == "overwrite" and not _looks_like_table(spark, path):
+    spark, path = df.sparkSession, path.rstrip("/")
+    if not _looks_like_table(spark, path):
         raise ValueError(f"refusing to overwrite {path}: it holds files that are not a table")
-    replaced = mode == "overwrite" and path_exists(spark, path)
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # Readers of the parent folder skip names that begin with an underscore.
-    target = f"{parent}/_next-{name}-{uuid.uuid4().hex[:12]}" if replaced else path
-    writer = df.write.mode(mode)
+    versions = table_versions(spark, path)
+    # What a stopped first write has left was never readable, and is overwritten.
+    target = _version_path(path, max(versions) + 1 if any(versions.values()) else 1)
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    if replaced:
-        fs, current = fs_path(spark, path)
-        _, ready = fs_path(spark, target)
-        _, before = fs_path(spark, target.replace("/_next-", "/_before-"))
-        if not (fs.rename(current, before) and fs.rename(ready, current)):
-            raise OSError(f"{path} could not be replaced; the new table is in {target}")
+    return target
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    fs, p = fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table this library wrote; fails when the last write did not finish."""
-    if not is_complete(spark, path):
+    """Read the newest complete version of a table this library wrote."""
+    found = current_path(spark, path)
+    if found is None:
         raise FileNotFoundError(f"{path} holds no complete table")
-    return spark.read.parquet(path)
+    return spark.read.parquet(found)
 
 
 def write_clustered(
@@ -107,7 +128,7 @@ def write_clustered(
     path: str,
     partition_by: Sequence[str],
     sort_by: Sequence[str],
-) -> None:
+) -> str:
     """Write partitioned folders whose files hold rows sorted by ``sort_by``.
 
     The rows are range-partitioned on the folder key *and* the sort key, so
@@ -118,4 +139,4 @@ def write_clustered(
     """
     keys = [F.col(c).asc_nulls_first() for c in (*partition_by, *sort_by)]
     laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    write_table(laid_out, path, partition_by=partition_by)
+    return write_table(laid_out, path, partition_by=partition_by)

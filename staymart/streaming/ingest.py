@@ -2,23 +2,25 @@
 
 A Structured Streaming file source picks up new delivery files; every
 micro-batch is parsed exactly like the batch load (numbered lines, quote-aware
-fields, lenient typing) and written to its own ``batch_id=N`` folder with
-overwrite.  The stream's checkpoint records which files each batch owns, so
-after a stop the unfinished batch is replayed with the same files and simply
-rewrites its own folder: no record is lost or written twice.
+fields, lenient typing) and written to its own ``batch_id=N`` folder.  The stream's
+checkpoint records which files each batch owns, so after a stop the unfinished batch is
+replayed with the same files and writes what its folder lacks: no record is lost or
+written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staymart.operators.staging import conform
 from staymart.schemas import RAW_COLUMNS
+from staymart.session import new_work_dir
 from staymart.sources.delivery import malformed_records, number_lines, parse_records, with_line_metadata
-from staymart.sources.tables import fs_path, is_complete, write_table
+from staymart.sources.tables import fs_path, is_complete, remove_own, write_table
 
 
 def delivery_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -31,9 +33,15 @@ def delivery_stream(spark: SparkSession, input_dir: str, max_files_per_trigger:
     return with_line_metadata(text)
 
 
-def batch_records(batch: DataFrame) -> DataFrame:
-    """Records of one micro-batch of lines (header and blank lines removed)."""
-    return parse_records(number_lines(batch))
+@contextmanager
+def batch_records(batch: DataFrame) -> Iterator[DataFrame]:
+    """Records of one micro-batch of lines (header and blank lines removed), for as long as it takes to use them."""
+    spark = batch.sparkSession
+    lines = new_work_dir(spark, "batch-lines")
+    try:
+        yield parse_records(number_lines(batch, lines))
+    finally:
+        remove_own(spark, lines)
 
 
 def staged_records(records: DataFrame) -> DataFrame:
@@ -41,6 +49,12 @@ def staged_records(records: DataFrame) -> DataFrame:
     return conform(records.select("file_name", "line_no", *RAW_COLUMNS), keep=("file_name", "line_no"))
 
 
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write a batch's folder unless an earlier run of the same batch has completed it."""
+    if not is_complete(df.sparkSession, folder):
+        write_table(df, folder)
+
+
 def start_staging_ingest(
     spark: SparkSession,
     input_dir: str,
@@ -59,12 +73,9 @@ def start_staging_ingest(
     table_dir = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = batch_records(batch).cache()
-        try:
-            write_table(staged_records(records), f"{table_dir}/batch_id={batch_id}")
-            write_table(malformed_records(records), f"{table_dir}_malformed/batch_id={batch_id}")
-        finally:
-            records.unpersist()
+        with batch_records(batch) as records:
+            write_once(staged_records(records), f"{table_dir}/batch_id={batch_id}")
+            write_once(malformed_records(records), f"{table_dir}_malformed/batch_id={batch_id}")
         if on_batch is not None:
             on_batch(batch_id)
 

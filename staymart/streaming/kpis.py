@@ -11,18 +11,23 @@ types per (country, flag), and the reports are computed from the merged
 partials - the dimensions (and their keys) are never rebuilt.
 
 State is versioned per batch: batch N reads the merged state of the last
-committed batch before it, adds its partials and writes ``epoch=N`` with
-overwrite.  A replayed batch rewrites the same folder from the same inputs,
-so a restart never double counts; the stream's checkpoint says which files
-belong to which batch.  A running stream keeps its last two versions and
-removes older ones that it wrote itself.
+committed batch before it, adds its partials and writes ``epoch=N``.  A replayed
+batch has the same files, as the stream's checkpoint says, and writes only what is
+missing, so a restart never double counts.  A running stream keeps its last two
+versions of state and reports and removes older ones that it wrote itself.
+
+A stream can also keep the reports as they stood after every single file, however many
+files a batch has.  What a file changes is small: its own partials, and for bookings
+without a customer type the first NULL or '' type of their (country, repeat flag), which
+makes earlier bookings count once more.  Running sums over these changes give the
+reports after each file in one pass over the batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,10 +35,11 @@ from staymart.functions.measures import bucketize
 from staymart.functions.numbers import exact_round
 from staymart.operators.cleaning import clean
 from staymart.schemas import RESORT_HOTEL
-from staymart.sources.tables import fs_path, is_complete, read_table, write_table
-from staymart.streaming.ingest import batch_records, delivery_stream, staged_records
+from staymart.sources.tables import fs_path, is_complete, read_table, remove_own, write_table
+from staymart.streaming.ingest import batch_records, delivery_stream, staged_records, write_once
 
 STATE_KEYS = ("report", "label", "country", "is_repeated_guest", "blank_type")
+SUMS = ("rows", "canceled", "num", "den")
 KEEP_STATES = 2
 TYPE_NULL = "type_null"
 TYPE_EMPTY = "type_empty"
@@ -62,8 +68,8 @@ def _entry(report: str | Column, label: Column, rows: Column, canceled: Column,
     )
 
 
-def kpi_partials(cleaned: DataFrame, resort: str = RESORT_HOTEL) -> DataFrame:
-    """Additive partials of one set of cleaned bookings, in one scan."""
+def kpi_partials(cleaned: DataFrame, resort: str = RESORT_HOTEL, by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive partials of one set of cleaned bookings, in one scan; separate ones for each value of ``by``."""
     flag = F.coalesce(F.col("is_repeated_guest"), F.lit(0).cast("smallint"))
     blank = F.col("customer_type").isNull() | (F.col("customer_type") == "")
     survives = F.col("hotel") == F.lit(resort)
@@ -84,14 +90,14 @@ def kpi_partials(cleaned: DataFrame, resort: str = RESORT_HOTEL) -> DataFrame:
     ]
     found = F.filter(F.array(*entries), lambda e: e.isNotNull())
     exploded = cleaned.select(
-        F.col("country"), flag.alias("is_repeated_guest"), blank.alias("blank_type"), F.explode(found).alias("e")
-    ).select("e.report", "e.label", "country", "is_repeated_guest", "blank_type", "e.rows", "e.canceled", "e.num", "e.den")
-    return merge_partials(exploded)
+        *by, F.col("country"), flag.alias("is_repeated_guest"), blank.alias("blank_type"), F.explode(found).alias("e")
+    ).select(*by, "e.report", "e.label", "country", "is_repeated_guest", "blank_type", "e.rows", "e.canceled", "e.num", "e.den")
+    return merge_partials(exploded, by)
 
 
-def merge_partials(parts: DataFrame) -> DataFrame:
+def merge_partials(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum partials that share a state key (partial + final aggregate)."""
-    return parts.groupBy(*STATE_KEYS).agg(
+    return parts.groupBy(*by, *STATE_KEYS).agg(
         F.sum("rows").alias("rows"),
         F.sum("canceled").alias("canceled"),
         F.sum("num").cast("decimal(38,4)").alias("num"),
@@ -114,18 +120,55 @@ def reports_from_state(state: DataFrame) -> DataFrame:
     times = F.when(
         F.col("blank_type"), F.coalesce(F.col("_has_null"), F.lit(0)) + F.coalesce(F.col("_has_empty"), F.lit(0))
     ).otherwise(1)
-    totals = joined.groupBy("report", "label").agg(
-        F.sum(F.col("rows") * times).alias("bookings"),
-        F.sum(F.col("canceled") * times).alias("_canceled"),
-        F.sum(F.col("num") * times).alias("_num"),
-        F.sum(F.col("den") * times).alias("_den"),
-    )
+    return _with_metric(joined.groupBy("report", "label").agg(*(F.sum(F.col(c) * times).alias(c) for c in SUMS)))
+
+
+def _with_metric(totals: DataFrame, *by: str) -> DataFrame:
     metric = (
-        F.when(F.col("report") == "adr_month", exact_round(F.col("_num"), F.col("_den"), 4, 2, 20))
-        .when(F.col("report") == "cancel_by_channel", exact_round(F.col("_canceled") * 100, F.col("bookings"), 0, 2, 20))
-        .otherwise(F.col("bookings").cast("decimal(20,2)"))
+        F.when(F.col("report") == "adr_month", exact_round(F.col("num"), F.col("den"), 4, 2, 20))
+        .when(F.col("report") == "cancel_by_channel", exact_round(F.col("canceled") * 100, F.col("rows"), 0, 2, 20))
+        .otherwise(F.col("rows").cast("decimal(20,2)"))
     )
-    return totals.select("report", "label", metric.cast("decimal(20,2)").alias("metric"), F.col("bookings").cast("long"))
+    return totals.select(*by, "report", "label", metric.cast("decimal(20,2)").alias("metric"), F.col("rows").cast("long").alias("bookings"))
+
+
+def reports_after_each_file(files: DataFrame, parts: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """The reports as they stood after each of ``files`` (file_name), which came in the order of their names.
+
+    ``parts`` holds the files' partials by file_name and ``previous`` the state before them.
+    Returns (file_name, report, label, metric, bookings), a full set of reports for every file.
+    """
+    named = files.agg(F.array_sort(F.collect_set("file_name")).alias("names"))
+    order = named.select(F.posexplode("names").alias("at", "file_name"))
+    # One short row for each file of a batch, which the stream's file source keeps on the driver as well.
+    order = F.broadcast(order.select("file_name", (F.col("at") + 1).alias("at")))
+    known = parts.join(order, "file_name").drop("file_name")
+    if previous is not None:
+        known = known.unionByName(previous.withColumn("at", F.lit(0)))
+
+    # A type of a (country, repeat flag) that is seen first makes all its bookings without a type count once more.
+    pair, label = ["country", "is_repeated_guest"], ["report", "label"]
+    is_type = F.col("report").isin(TYPE_NULL, TYPE_EMPTY)
+    first_seen = known.where(is_type).groupBy("report", *pair).agg(F.min("at").alias("at")).drop("report").withColumn("seen", F.lit(1))
+    # A total without any known rate is unknown, not 0.
+    own = known.where(~is_type).withColumn("priced", F.col("num").isNotNull().cast("long"))
+    figures = (*SUMS, "priced")
+    affected = own.where("blank_type").select(*STATE_KEYS).distinct().join(first_seen, pair)
+    changes = own.unionByName(affected, allowMissingColumns=True).groupBy("at", *STATE_KEYS)
+    changes = changes.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*figures, "seen")))
+    so_far = Window.partitionBy(*STATE_KEYS).orderBy("at")
+    times = F.when(F.col("blank_type"), F.sum("seen").over(so_far)).otherwise(1)
+    counted = changes.select("at", *STATE_KEYS, *((F.sum(c).over(so_far) * times).alias(c) for c in figures))
+    steps = counted.select("at", *label, *((F.col(c) - F.lag(c, 1, 0).over(so_far)).alias(c) for c in figures))
+
+    # A label's figures hold from the file that changed them until the next such file.
+    by_label = Window.partitionBy(*label).orderBy("at")
+    totals = steps.groupBy("at", *label).agg(*(F.sum(c).alias(c) for c in figures))
+    totals = totals.select("at", F.lead("at").over(by_label).alias("until"), *label, *(F.sum(c).over(by_label).alias(c) for c in figures))
+    held = totals.where("rows > 0").select(F.col("at").alias("since"), "until", *label, *figures)
+    holds = (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
+    each = held.join(order, holds).withColumn("num", F.when(F.col("priced") > 0, F.col("num")))
+    return _with_metric(each, "file_name")
 
 
 def _epoch_folders(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -160,27 +203,33 @@ def start_kpi_stream(
     available_now: bool = False,
     max_files_per_trigger: int = 1,
     on_batch: Callable[[int], None] | None = None,
+    history_dir: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps the resort reports in ``reports_dir`` current."""
+    """Start the stream that keeps the resort reports in ``reports_dir`` current.
+
+    With ``history_dir`` the reports as they stood after each file are kept there too, a
+    folder for each batch; ``staymart.streaming.ingest.read_batches`` reads them.
+    """
     state_dir = state_dir.rstrip("/")
     written: list[str] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean(staged_records(batch_records(batch)))
-        parts = kpi_partials(cleaned)
-        previous = latest_state(spark, state_dir, before=batch_id)
-        merged = merge_partials(parts if previous is None else previous.unionByName(parts))
         folder = f"{state_dir}/epoch={batch_id}"
-        write_table(merged, folder)
-        state = read_table(spark, folder)
-        write_table(reports_from_state(state).coalesce(1), reports_dir)
-        if folder not in written:
-            written.append(folder)
+        with batch_records(batch) as records:
+            parts = kpi_partials(clean(staged_records(records), keep=("file_name",)), by=("file_name",)).persist()
+            previous = latest_state(spark, state_dir, before=batch_id)
+            if history_dir:
+                files = batch.select("file_name").distinct()
+                write_once(reports_after_each_file(files, parts, previous), f"{history_dir}/batch_id={batch_id}")
+            own = parts.drop("file_name")
+            write_once(merge_partials(own if previous is None else previous.unionByName(own)), folder)
+            parts.unpersist()
+        reports = write_table(reports_from_state(read_table(spark, folder)).coalesce(1), reports_dir)
+        written.extend((folder, reports))
         # A replay only needs the state before its batch: keep the last two
         # versions and remove older ones this stream wrote itself.
-        while len(written) > KEEP_STATES:
-            fs, old = fs_path(spark, written.pop(0))
-            fs.delete(old, True)
+        while len(written) > 2 * KEEP_STATES:
+            remove_own(spark, written.pop(0))
         if on_batch is not None:
             on_batch(batch_id)
 

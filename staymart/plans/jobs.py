@@ -9,11 +9,13 @@ build tables write them under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.operators import dimensions as dims_ops
-from staymart.operators import profiling, quality, reports
+from staymart.operators import changes, profiling, quality, reports
 from staymart.operators.cleaning import clean
 from staymart.operators import fact as fact_ops
 from staymart.operators.keys import with_row_id
@@ -35,6 +37,7 @@ from staymart.functions import measures
 from staymart.functions.text import unmark_null
 from staymart.session import new_work_dir
 from staymart.sources import delivery
+from staymart.sources.layout import files_per_value, write_by_keys
 from staymart.sources.tables import load_stamp as load_stamp_col
 from staymart.sources.tables import read_table, write_clustered, write_table
 
@@ -463,6 +466,28 @@ def fact_booking_layout_skip(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.files_per_month(_clustered_fact(spark, folder), dims["dim_date"])
 
 
+def fact_layout_many_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact so that filters on any of its keys skip files; return the files that each value needs."""
+    fact, _ = warehouse(spark, folder)
+    path = f"{new_work_dir(spark, 'fact-by-keys')}/fact_booking"
+    keys = [fk for fk, _, _ in mart_plan.FOREIGN_KEYS]
+    write_by_keys(fact, path, "is_canceled", keys, "booking_key")
+    return files_per_value(read_table(spark, path), [*keys, "is_canceled"])
+
+
+def delivery_changes(
+    spark: SparkSession, folder: str, earlier: dt.date = dt.date(2020, 3, 1), later: dt.date = dt.date(2020, 4, 1)
+) -> DataFrame:
+    """Bookings added, withdrawn and changed between the exports of two days."""
+    cleaned = cleaned_feed(spark, folder)
+    return changes.compare_exports(changes.export_of_day(cleaned, earlier), changes.export_of_day(cleaned, later))
+
+
+def booking_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """How each hotel's bookings for an arrival month build up and fall away before arrival."""
+    return changes.booking_pace(cleaned_feed(spark, folder))
+
+
 def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Repair a copy of the saved warehouse until its audits pass; return the repaired fact."""
     fact, dims = warehouse(spark, folder)

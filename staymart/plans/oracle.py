@@ -224,6 +224,40 @@ _FIELD_COUNT = (
 )
 
 
+# Bookings on the books at k days before arrival, counted anew for every k at which something happens.
+BOOKING_PACE_SQL = """
+SELECT hotel, ym, k AS days_before,
+       count(*) FILTER (last_day = k) AS booked, count(*) FILTER (first_day = k + 1) AS cancelled,
+       count(*) FILTER (k BETWEEN first_day AND last_day) AS on_books
+FROM booked JOIN (SELECT DISTINCT hotel, ym, unnest([last_day, first_day - 1]) AS k FROM booked) days USING (hotel, ym)
+WHERE k >= 0 GROUP BY ALL"""
+_BOOKED_SQL = """booked AS (
+SELECT * FROM (SELECT hotel, strftime(arrival_date, '%Y-%m') AS ym, CAST(lead_time AS INTEGER) AS last_day,
+       CASE WHEN is_canceled = 1 THEN greatest(date_diff('day', reservation_status_date, arrival_date) + 1, 0) ELSE 0 END AS first_day
+FROM cleaned WHERE hotel IS NOT NULL AND arrival_date IS NOT NULL AND lead_time IS NOT NULL
+  AND NOT (coalesce(is_canceled, 0) = 1 AND reservation_status_date IS NULL)) b
+WHERE first_day <= last_day)"""
+
+
+def _export_sql(day: str) -> str:
+    """Cleaned bookings as an export of this day holds them."""
+    known = f"coalesce(reservation_status_date <= DATE '{day}', false)"
+    return f"""SELECT * REPLACE (CASE WHEN {known} THEN is_canceled ELSE 0 END AS is_canceled,
+        CASE WHEN {known} THEN reservation_status END AS reservation_status,
+        CASE WHEN {known} THEN reservation_status_date END AS reservation_status_date)
+      FROM cleaned WHERE arrival_date - CAST(lead_time AS INTEGER) <= DATE '{day}' AND DATE '{day}' < arrival_date + total_nights"""
+
+
+# Rows left over on each side are found by EXCEPT ALL, which takes repeated rows one by one.
+_LASTING = ", ".join(c for c in CLEANED_COLUMNS if c not in ("is_canceled", "reservation_status", "reservation_status_date"))
+DELIVERY_CHANGES_SQL = f"""
+SELECT {_LASTING}, n_new - least(n_old, n_new) AS added, n_old - least(n_old, n_new) AS withdrawn, least(n_old, n_new) AS changed
+FROM (SELECT {_LASTING}, count(*) FILTER (side = 'old') AS n_old, count(*) FILTER (side = 'new') AS n_new
+      FROM (SELECT *, 'old' AS side FROM (SELECT * FROM earlier EXCEPT ALL SELECT * FROM later) o
+            UNION ALL SELECT *, 'new' FROM (SELECT * FROM later EXCEPT ALL SELECT * FROM earlier) n) u
+      GROUP BY {_LASTING}) g"""
+
+
 def oracle_queries() -> dict[str, str]:
     from staymart.schemas import RAW_COLUMNS
 
@@ -240,6 +274,8 @@ def oracle_queries() -> dict[str, str]:
         "total_nights": _with(f"SELECT stays_in_weekend_nights, stays_in_week_nights, {TOTAL_NIGHTS_SQL} AS total_nights FROM staging"),
         "status_date": _with(f"SELECT reservation_status_date AS status_text, {STATUS_DATE_SQL} AS reservation_status_date FROM staging"),
         "cleaned_bookings": _with("SELECT * FROM cleaned"),
+        "booking_pace": _with(f", {_BOOKED_SQL}{BOOKING_PACE_SQL}"),
+        "delivery_changes": _with(f", earlier AS ({_export_sql('2020-03-01')}), later AS ({_export_sql('2020-04-01')}){DELIVERY_CHANGES_SQL}"),
         "bookings_by_hotel": _with("SELECT hotel, count(*) AS cnt FROM staging GROUP BY hotel"),
         "missing_profile": _with(
             "SELECT sum(CASE WHEN children IS NULL THEN 1 ELSE 0 END) AS null_children, "

@@ -22,7 +22,7 @@ from staymart.plans.mart import FOREIGN_KEYS, STAR_KEY_RULES, TABLE_ORDER, Mart,
 from staymart.plans.views import view_sql
 from staymart.schemas import FACT_COLUMNS, RAW_COLUMNS, UNKNOWN_DATE
 from staymart.session import new_work_dir
-from staymart.sources.delivery import malformed_records, read_delivery_files
+from staymart.sources.delivery import delivery_files, malformed_records, read_delivery_files
 from staymart.sources.tables import is_complete, load_stamp, read_table, write_clustered, write_table
 
 LOADS = "loads"
@@ -110,15 +110,6 @@ def _parsed(spark: SparkSession, files: str | list[str]) -> DataFrame:
     return read_table(spark, path)
 
 
-def files_not_loaded(spark: SparkSession, files: str, target: str) -> list[str]:
-    """Paths of the delivery files under ``files`` that no load of the warehouse has read."""
-    found = spark.read.format("binaryFile").load(files).select("path", F.col("_metadata.file_name").alias("file_name"))
-    loaded = _read_loads(spark, target, "loaded_files", [r["load"] for r in _loads(spark, target)])
-    if loaded is not None:
-        found = found.join(loaded, "file_name", "left_anti")
-    return sorted(r["path"] for r in found.select("path").collect())
-
-
 def _lowest_members(dim: DataFrame, key: str, natural: tuple[str, ...]) -> DataFrame:
     """One member for each natural key: the one with the lowest key."""
     return dim.groupBy(*natural).agg(F.min(key).alias(key))
@@ -137,10 +128,11 @@ def append_files(spark: SparkSession, files: str, target: str, notify: Callable[
     was nothing new.
     """
     root = target.rstrip("/")
-    new = files_not_loaded(spark, files, root)
+    earlier = _loads(spark, root)
+    new = delivery_files(spark, files, _read_loads(spark, root, "loaded_files", [r["load"] for r in earlier]))
     if not new:
         return None
-    load, earlier = _new_load(), _loads(spark, root)
+    load = _new_load()
     held, highest = open_warehouse(spark, root), earlier[-1]["highest"]
 
     def save(name: str, df: DataFrame) -> DataFrame:

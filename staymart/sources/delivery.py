@@ -38,6 +38,17 @@ def raw_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return with_line_metadata(spark.read.option("lineSep", "\n").text(path))
 
 
+def delivery_files(spark: SparkSession, path: str, known: DataFrame | None = None) -> list[str]:
+    """Paths of the files under ``path``, without those whose name is among ``known`` (file_name).
+
+    Only the files' names are read.  The list is what a reader of the files needs on the driver.
+    """
+    found = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_name").alias("file_name"))
+    if known is not None:
+        found = found.join(known, "file_name", "left_anti")
+    return sorted(r["path"] for r in found.select("path").collect())
+
+
 def with_line_metadata(text: DataFrame) -> DataFrame:
     """Select the text value with its file and split (works for streams too)."""
     return text.select(

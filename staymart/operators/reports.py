@@ -90,6 +90,30 @@ def cancel_rate(scoped: DataFrame, dim_market: DataFrame, by: tuple[str, ...] =
     return grouped.select(*by, "distribution_channel", _cancel_pct().alias("cancel_pct"), "bookings")
 
 
+def cancel_subtotals(fact: DataFrame, dim_hotel: DataFrame, dim_market: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Cancellation percentage per hotel, channel and country, and for every subtotal.
+
+    ``summed`` names the columns that a row sums over, joined by commas; it tells a subtotal
+    from a member that is NULL.  The fact is aggregated once, to one row per combination, and
+    the subtotals are made from those.
+    """
+    sides = (
+        ("hotel_key", dim_hotel.select("hotel_key", "hotel_code")),
+        ("market_key", dim_market.select("market_key", "distribution_channel")),
+        ("customer_key", dim_customer.select("customer_key", "country")),
+    )
+    by_key = fact.groupBy(*(key for key, _ in sides)).agg(*_cancel_aggregates())
+    for key, dim in sides:
+        by_key = by_key.join(dim, key)
+    names = ("hotel_code", "distribution_channel", "country")
+    grouped = by_key.cube(*names).agg(
+        F.concat_ws(",", *(F.when(F.grouping(c) == 1, F.lit(c)) for c in names)).alias("summed"),
+        F.sum("_canceled").alias("_canceled"),
+        F.sum("bookings").alias("bookings"),
+    )
+    return grouped.select(*names, "summed", _cancel_pct().alias("cancel_pct"), "bookings")
+
+
 def lead_time_histogram(active_rows: DataFrame) -> DataFrame:
     """Bookings per booking-window bucket; empty buckets are absent."""
     return with_bucket(active_rows).groupBy("bucket").agg(F.count(F.lit(1)).alias("bookings"))

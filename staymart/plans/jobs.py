@@ -10,6 +10,7 @@ build tables write them under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -345,15 +346,18 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows, rows the joins drop, extra rows from doubled matches, fact rows.
 
     The fact rows are counted in the written fact.  Dropped and doubled bookings
-    come from resolving the keys again with each booking's row id, so a fact that
-    lost rows after the joins does not add up.
+    come from resolving the keys again, so a fact that lost rows after the joins
+    does not add up.
     """
     built = _built(spark, folder)
     cleaned = built.table(spark, "cleaned")
     dims = mart_plan.dimensions_of(spark, built)
-    resolved = fact_ops.resolve_keys(cleaned, dims)
-    traced = resolved.agg(
-        F.count(F.lit(1)).alias("_matches"), F.count_distinct("row_id").alias("_rows_with_fact")
+    # Only customer segments can match a booking more than once.  Their place is taken by one row per match
+    # rule, with the number of matches as its key, so each booking comes out once and none is counted by id.
+    customer = dims.customer.groupBy("country", F.coalesce("customer_type", F.lit("")).alias("customer_type"), "is_repeated_guest")
+    dims = replace(dims, customer=customer.agg(F.count(F.lit(1)).alias("customer_key")))
+    traced = fact_ops.resolve_keys(cleaned, dims).agg(
+        F.coalesce(F.sum("customer_key"), F.lit(0)).alias("_matches"), F.count(F.lit(1)).alias("_rows_with_fact")
     )
     total = quality.row_count(cleaned, "cleaned_rows")
     both = quality.side_by_side(total, traced, quality.row_count(built.table(spark, "fact_booking"), "fact_rows"))
@@ -437,6 +441,12 @@ def kpi_cancel_by_hotel_channel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cancel_by_hotel_channel(fact, dims["dim_hotel"], dims["dim_market"])
 
 
+def kpi_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation share per hotel, channel and country, with every subtotal and the total."""
+    fact, dims = warehouse(spark, folder)
+    return reports.cancel_subtotals(fact, dims["dim_hotel"], dims["dim_market"], dims["dim_customer"])
+
+
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the five views over the saved tables and report their row counts."""
     base = folder.rstrip("/")
@@ -479,7 +489,7 @@ def delivery_changes(
     spark: SparkSession, folder: str, earlier: dt.date = dt.date(2020, 3, 1), later: dt.date = dt.date(2020, 4, 1)
 ) -> DataFrame:
     """Bookings added, withdrawn and changed between the exports of two days."""
-    cleaned = cleaned_feed(spark, folder)
+    cleaned = _write_and_read(cleaned_feed(spark, folder), "cleaned")
     return changes.compare_exports(changes.export_of_day(cleaned, earlier), changes.export_of_day(cleaned, later))
 
 

@@ -258,6 +258,15 @@ FROM (SELECT {_LASTING}, count(*) FILTER (side = 'old') AS n_old, count(*) FILTE
       GROUP BY {_LASTING}) g"""
 
 
+_SUBTOTAL_KEYS = ("hotel_code", "distribution_channel", "country")
+KPI_SUBTOTALS_SQL = f"""
+SELECT hotel_code, distribution_channel, country,
+       concat_ws(',', {", ".join(f"CASE WHEN GROUPING({c}) = 1 THEN '{c}' END" for c in _SUBTOTAL_KEYS)}) AS summed,
+       CAST({_cents("sum(is_canceled) * 100", "count(*)", 0)} AS DECIMAL(7,2)) AS cancel_pct, count(*) AS bookings
+FROM wh_fact_booking JOIN wh_dim_hotel USING (hotel_key) JOIN wh_dim_market USING (market_key) JOIN wh_dim_customer USING (customer_key)
+GROUP BY CUBE (hotel_code, distribution_channel, country)"""
+
+
 def oracle_queries() -> dict[str, str]:
     from staymart.schemas import RAW_COLUMNS
 
@@ -275,6 +284,7 @@ def oracle_queries() -> dict[str, str]:
         "status_date": _with(f"SELECT reservation_status_date AS status_text, {STATUS_DATE_SQL} AS reservation_status_date FROM staging"),
         "cleaned_bookings": _with("SELECT * FROM cleaned"),
         "booking_pace": _with(f", {_BOOKED_SQL}{BOOKING_PACE_SQL}"),
+        "kpi_subtotals": KPI_SUBTOTALS_SQL,
         "delivery_changes": _with(f", earlier AS ({_export_sql('2020-03-01')}), later AS ({_export_sql('2020-04-01')}){DELIVERY_CHANGES_SQL}"),
         "bookings_by_hotel": _with("SELECT hotel, count(*) AS cnt FROM staging GROUP BY hotel"),
         "missing_profile": _with(

@@ -51,6 +51,7 @@ def publish_catalog(spark: SparkSession, database: str, tables: Mapping[str, Dat
 
     The data are written under ``location``.  Every run writes new folders and then points the
     tables there, so readers always see a complete table; the owner removes old folders.
+    A table whose columns have changed is defined anew.
     How long the names last is up to the session's catalog: with a shared metastore,
     every later session finds them.
 
@@ -61,7 +62,11 @@ def publish_catalog(spark: SparkSession, database: str, tables: Mapping[str, Dat
     for name, df in tables.items():
         path = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
         write_table(df, path)
-        if spark.catalog.tableExists(f"{database}.{name}"):
+        exists = spark.catalog.tableExists(f"{database}.{name}")
+        if exists and spark.table(f"{database}.{name}").schema != df.schema:
+            spark.sql(f"DROP TABLE {named(name)}")  # its data lie at a location of their own and stay
+            exists = False
+        if exists:
             spark.sql(f"ALTER TABLE {named(name)} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{database}.{name}")
         else:

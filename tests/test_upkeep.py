@@ -54,6 +54,9 @@ def test_catalog_lists_tables_and_views_and_follows_later_loads(spark, saved):
     doubled = {"fact_booking": fact.unionByName(fact), **dims}
     second = {r.object_name: r.rows for r in upkeep.publish_catalog(spark, "upkeep_test", doubled, place).collect()}
     assert second["v_fact_booking_resort"] == 2 * first["v_fact_booking_resort"][1] > 0
+    wider = {"fact_booking": fact.withColumn("note", F.lit("made up")), **dims}
+    upkeep.publish_catalog(spark, "upkeep_test", wider, place)
+    assert "note" in spark.table("upkeep_test.fact_booking").columns
 
 
 def test_files_per_month_against_a_count_by_hand(spark, saved):

@@ -13,27 +13,29 @@ from pyspark.sql import functions as F
 SYSTEM = "system"
 #: The name of a speaker that a turn does not give.
 NAMELESS = "unknown"
-#: A dialogue with higher turn numbers goes on in further parts.
-PART_TURNS = 256
+#: What begins a mark, and what stands for it in a speaker's own words.
+MARK, PLAIN = "<|", "<\\|"
 
 
 def _rendered(role: Column, name: Column, text: Column) -> Column:
     """One turn as text: a line with the role and, for users, the name; then what was said."""
-    head = F.concat(F.lit("<|"), role, F.when(role == "user", F.concat(F.lit(" name="), name)).otherwise(""), F.lit("|>\n"))
-    return F.struct(head.alias("head"), text.alias("body"), (role == "assistant").alias("learned"))
+    name = F.regexp_replace(name, r"[<|>\s]", "_")
+    head = F.concat(F.lit(MARK), role, F.when(role == "user", F.concat(F.lit(" name="), name)).otherwise(""), F.lit("|>\n"))
+    body = F.replace(text, F.lit(MARK), F.lit(PLAIN))
+    return F.struct(head.alias("head"), body.alias("body"), (role == "assistant").alias("learned"))
 
 
-def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def rotate_perspectives(conversations: DataFrame) -> DataFrame:
     """Render each conversation (conv_id, turn, role, text) once for each of its speakers.
 
     The role names the speaker.  Turns stand in the order of their numbers, ties in the
     order of role and text; repeated rows count once; a turn without a number comes
     first.  A null role is the speaker ``NAMELESS`` and a null text is empty.  Rows without
-    a conv_id are left out.  A conversation with system turns only gives no dialogue.
+    a conv_id are left out.  A conversation with system turns only gives no dialogue.  A text
+    that looks like a mark is written with a backslash, so it can't begin or end a turn.
 
-    Returns conv_id, speaker, part (0, 1, ... in steps of ``part_turns`` turn numbers),
-    n_turns, dialogue (the rendered text) and learned (start and end of each passage of
-    the dialogue that the model learns to write, end mark included).
+    Returns conv_id, speaker, n_turns, dialogue (the rendered text) and learned (start and end
+    of each passage of the dialogue that the model learns to write, end mark included).
     """
     turns = conversations.select(
         "conv_id",
@@ -43,15 +45,14 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     ).where("conv_id is not null")
     turns = turns.distinct()
     speakers = turns.where(F.col("name") != SYSTEM).select("conv_id", F.col("name").alias("speaker")).distinct()
-    part = F.coalesce(F.floor(F.greatest(F.col("turn"), F.lit(0)) / part_turns), F.lit(0)).cast("long")
-    parts = turns.groupBy("conv_id", part.alias("part")).agg(
+    whole = turns.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("turn", "name", "text"))).alias("unnumbered_last")
     )
     # array_sort puts null fields last; turns without a number belong first.
     in_order = F.concat(
         F.filter("unnumbered_last", lambda t: t["turn"].isNull()), F.filter("unnumbered_last", lambda t: t["turn"].isNotNull())
     )
-    seen = parts.withColumn("turns", in_order).join(speakers, "conv_id")
+    seen = whole.withColumn("turns", in_order).join(speakers, "conv_id")
 
     def role(turn: Column) -> Column:
         own = F.when(turn["name"] == F.col("speaker"), "assistant")
@@ -71,7 +72,6 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     return rendered.select(
         "conv_id",
         "speaker",
-        "part",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("shown", lambda t: F.concat(t["head"], t["body"], F.lit(end))), "").alias("dialogue"),
         F.aggregate("shown", start, add)["spans"].alias("learned"),

@@ -4,7 +4,8 @@ Every document is cut into full windows and one shorter rest.  The rests are put
 together so that hardly any padding remains: combinations of up to three lengths
 that fill a window exactly are listed, a non-negative least-squares fit against the
 histogram of lengths says how often to repeat each, and what rounding leaves over is
-packed greedily, largest first.  All of that works on the histogram, which is never
+packed greedily, largest first.  Pieces that fill no window in this way are laid end to end
+and cut where a sequence is full, so only the last sequence has padding.  All of that works on the histogram, which is never
 larger than the window.  The pieces themselves are numbered by length on the
 executors and find their place from the resulting plan.
 """
@@ -92,7 +93,7 @@ def _encoder(model: str) -> WordEncoder:
     return _encoders[model]
 
 
-def _cut(model: str, window: int, with_ids: bool):
+def _cut(model: str, window: int):
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, _SLICE) for i in range(0, batch.num_rows, _SLICE)):
@@ -102,7 +103,7 @@ def _cut(model: str, window: int, with_ids: bool):
                     own = np.append(ids[a:b], np.uint32(END_ID)).astype("<u4")
                     for start in range(0, len(own), window):
                         raw = own[start : start + window].tobytes()
-                        rows.append((doc, start, len(raw) // 4, zlib.crc32(raw), len(own), raw if with_ids else None))
+                        rows.append((doc, start, len(raw) // 4, zlib.crc32(raw), len(own), raw))
                 columns = list(zip(*rows)) or [()] * 6
                 kinds = [*[pa.int64()] * 5, pa.binary()]
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
@@ -150,28 +151,32 @@ def plan_packing(histogram: np.ndarray) -> tuple[np.ndarray, int]:
     """Where the pieces of each length go.
 
     ``histogram[n]`` is the number of pieces of length n, up to the window's.
-    Returns rows (length, first piece, repeats, first sequence, offset), sorted: the
-    pieces numbered first, first + 1, ... of a length go to consecutive sequences
-    at that offset; and the number of sequences.
+    Returns rows (length, first piece, place, stride), sorted, and the number of sequences.
+    The pieces numbered first, first + 1, ... of a length begin ``stride`` tokens apart from
+    ``place`` on, all sequences being thought of as one row of tokens.
     """
     left = histogram.astype(np.int64).copy()
     window = len(left) - 1
     next_piece = np.zeros(len(left), np.int64)
-    plan: list[tuple[int, int, int, int, int]] = []
-    sequences = 0
+    plan: list[tuple[int, int, int, int]] = []
+    place = 0
 
-    def place(lengths: list[int], repeats: int) -> None:
-        nonlocal sequences
-        at = 0
+    def take(length: int, repeats: int, at: int, stride: int) -> None:
+        plan.append((length, int(next_piece[length]), at, stride))
+        next_piece[length] += repeats
+
+    def fill(lengths: list[int], repeats: int) -> None:
+        """Fill so many sequences with pieces of these lengths."""
+        nonlocal place
+        at = place
         for n in lengths:
-            plan.append((n, int(next_piece[n]), repeats, sequences, at))
-            next_piece[n] += repeats
+            take(n, repeats, at, window)
             left[n] -= repeats
             at += n
-        sequences += repeats
+        place += repeats * window
 
     if left[window]:
-        place([window], int(left[window]))
+        fill([window], int(left[window]))
     combos = combinations(left)
     if len(combos):
         # Rounding the running sum keeps the total: many small fractions still give whole sequences.
@@ -181,7 +186,8 @@ def plan_packing(histogram: np.ndarray) -> tuple[np.ndarray, int]:
             most = min(int(left[n]) // lengths.count(n) for n in lengths)
             repeats = min(int(wanted[k]), most)
             if repeats > 0:
-                place(lengths, repeats)
+                fill(lengths, repeats)
+    uncut = np.zeros(len(left), np.int64)
     while left.any():
         lengths, room, free = [], window, left.copy()
         while room:
@@ -191,26 +197,52 @@ def plan_packing(histogram: np.ndarray) -> tuple[np.ndarray, int]:
             lengths.append(int(fits[-1]))
             free[fits[-1]] -= 1
             room -= int(fits[-1])
-        place(lengths, min(int(left[n]) // lengths.count(n) for n in lengths))
-    return np.array(sorted(plan), np.int64).reshape(-1, 5), sequences
-
-
-def _assign(plan: np.ndarray, numbers_before: np.ndarray):
+        repeats = min(int(left[n]) // lengths.count(n) for n in lengths)
+        if room:
+            for n in lengths:
+                left[n] -= repeats
+                uncut[n] += repeats
+        else:
+            fill(lengths, repeats)
+    for n in np.flatnonzero(uncut):
+        take(int(n), int(uncut[n]), place, int(n))
+        place += int(n * uncut[n])
+    return np.array(sorted(plan), np.int64).reshape(-1, 4), -(-place // window)
+
+
+def _assign(plan: np.ndarray, numbers_before: np.ndarray, window: int):
     def assigned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = int(plan[:, 1].max(initial=0)) + 1
         order = plan[:, 0] * last + plan[:, 1]
         for batch in batches:
             length, number = (batch[c].to_numpy() for c in ("length", "number"))
             rank = number - 1 - numbers_before[length]
-            slot = np.searchsorted(order, length * last + np.minimum(rank, last - 1), side="right") - 1
-            sequence = plan[slot, 3] + rank - plan[slot, 1]
-            columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != "number"]
-            names = [name for name in batch.schema.names if name != "number"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(plan[slot, 4])], [*names, "sequence_id", "offset"])
+            row = np.searchsorted(order, length * last + np.minimum(rank, last - 1), side="right") - 1
+            place = plan[row, 2] + (rank - plan[row, 1]) * plan[row, 3]
+            kept = [name for name in batch.schema.names if name != "number"]
+            columns = [*(batch[name] for name in kept), pa.array(place // window), pa.array(place % window)]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "sequence_id", "offset"])
 
     return assigned
 
 
+def _cut_at_ends(pieces: DataFrame, window: int) -> DataFrame:
+    """Pieces with their ids that reach over the end of a sequence, each as the two parts it makes."""
+    own = F.lit(window) - F.col("offset")
+    part = lambda skip, n, sequence, at: F.struct(
+        (F.col("start") + skip).alias("start"),
+        n.alias("length"),
+        F.expr("ids").substr((skip * 4 + 1).cast("int"), (n * 4).cast("int")).alias("ids"),
+        sequence.alias("sequence_id"),
+        at.alias("offset"),
+    )
+    none = F.lit(0).cast("long")
+    parts = F.array(
+        part(none, own, F.col("sequence_id"), F.col("offset")), part(own, F.col("length") - own, F.col("sequence_id") + 1, none)
+    )
+    return pieces.select("doc_id", "doc_tokens", F.inline(parts)).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most ``window`` tokens.
 
@@ -224,13 +256,21 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = WIND
         model = file.read()
     kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = texts.mapInArrow(_cut(model, window, with_ids), kinds)
-    pieces = saved(pieces if with_ids else pieces.drop("ids"))
+    pieces = saved(texts.mapInArrow(_cut(model, window), kinds).withColumn("piece", F.monotonically_increasing_id()))
     histogram = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().toLocalIterator():
         histogram[row["length"]] = row["count"]
     plan, _ = plan_packing(histogram)
-    numbered = with_dense_key(pieces, "number", ["length", "doc_id", "start"])
+    # The ids stay where they are; only pieces that have to be cut are joined to theirs.
+    light, ids = pieces.drop("ids"), pieces.select("piece", "ids")
+    numbered = with_dense_key(light, "number", ["length", "doc_id", "start", "piece"])
     before = np.concatenate([[0], np.cumsum(histogram)[:-1]])
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(_assign(plan, before), f"{fields}, sequence_id long, offset long")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in light.schema)
+    placed = numbered.mapInArrow(_assign(plan, before, window), f"{fields}, sequence_id long, offset long")
+    over = F.col("offset") + F.col("length") > window
+    whole = placed.where(~over)
+    if with_ids:
+        whole = whole.join(ids, "piece")
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else []), "sequence_id", "offset"]
+    cut = _cut_at_ends(placed.where(over).join(ids.hint("merge"), "piece"), window)
+    return whole.select(*columns).unionByName(cut.select(*columns))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.llm.storage import saved
 from staymart.llm.words import find_words, mix, text_buffer
 
 #: Labelled documents that the model is fitted on at most.
@@ -162,21 +163,19 @@ def fit(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_
     marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     sample = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    few = sample.select("text", "quality").coalesce(8).persist()
-    try:
-        sums = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-        for row in few.select("text").mapInArrow(_contexts, "sums binary").toLocalIterator():
-            sums += np.frombuffer(row.sums, np.float32).reshape(sums.shape)
-        vectors = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-6)
-
-        def pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = pool(batch["text"], vectors)
-                yield pa.RecordBatch.from_arrays([pa.array(list(rows)), batch["quality"]], ["pooled", "quality"])
-
-        rows = few.mapInArrow(pooled, "pooled array<double>, quality int").toArrow().to_pandas()
-    finally:
-        few.unpersist()
+    # All tasks look for the sample; what they find is small, and is then read in a few.
+    few = saved(sample.select("text", "quality")).coalesce(8)
+    sums = np.zeros((BUCKETS, DIMENSIONS), np.float32)
+    for row in few.select("text").mapInArrow(_contexts, "sums binary").toLocalIterator():
+        sums += np.frombuffer(row.sums, np.float32).reshape(sums.shape)
+    vectors = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-6)
+
+    def pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pool(batch["text"], vectors)
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows)), batch["quality"]], ["pooled", "quality"])
+
+    rows = few.mapInArrow(pooled, "pooled array<double>, quality int").toArrow().to_pandas()
     if rows.empty:
         width = 2 * DIMENSIONS + 2
         return QualityModel(vectors, np.zeros(width), np.ones(width), np.zeros((width + 1, HIDDEN)), np.zeros(HIDDEN + 1), 1.0)

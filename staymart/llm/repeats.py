@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staymart.llm.storage import saved
 from staymart.llm.words import Words, find_words, mix, shingles, text_buffer
@@ -165,10 +166,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     kept = earliest.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.start").alias("kept"))
     spans = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", F.size("windows").alias("n"))).alias("spans"))
     marked = spans.join(kept, "doc_id", "left")
-    others = [F.col(c) for c in documents.columns if c not in ("doc_id", "text")]
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
     whole = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(F.lit(True).alias("present"), *others).alias("rest")
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*(others or [F.lit(True).alias("present")])).alias("rest")
     ).where("doc_id is not null")
     joined = whole.join(marked.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans", "kept", "rest")
-    rest = whole.schema["rest"].dataType.simpleString()
-    return joined.mapInArrow(_remove, f"doc_id long, text string, n_words long, n_removed long, remaining string, rest {rest}")
+    schema = T.StructType(whole.schema.fields[:2]).add("n_words", "long").add("n_removed", "long").add("remaining", "string")
+    return joined.mapInArrow(_remove, schema.add(whole.schema["rest"]))

@@ -2,8 +2,9 @@
 
 Edges are rewired round by round until every node points straight at the
 smallest id of its component: first each node hands its larger neighbours its
-smallest neighbour, then each node hands that neighbour its smaller ones.  The
-number of rounds grows with the logarithm of the graph's size.  Each round is
+smallest neighbour, then each node hands that neighbour its smaller ones.  A node with very
+many edges makes a large partition in the joins, which adaptive execution splits, as both
+sides are plain tables.  The number of rounds grows with the logarithm of the graph's size.  Each round is
 saved in the shared folder, so a lost executor never forces a restart.
 """
 
@@ -17,12 +18,12 @@ from staymart.llm.storage import saved
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    least = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
     return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = saved(edges.groupBy("u").agg(F.min("v").alias("m")))
     joined = edges.join(least, "u")
     moved = joined.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()

@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from staymart.llm.storage import saved
 from staymart.llm.words import find_words, text_buffer
 from staymart.operators.keys import with_dense_key
+from staymart.session import maybe_broadcast
 
 WINDOW = 2048
 END_ID = 1
@@ -260,7 +261,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = WIND
     histogram = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().toLocalIterator():
         histogram[row["length"]] = row["count"]
-    plan, _ = plan_packing(histogram)
+    plan, sequences = plan_packing(histogram)
     # The ids stay where they are; only pieces that have to be cut are joined to theirs.
     light, ids = pieces.drop("ids"), pieces.select("piece", "ids")
     numbered = with_dense_key(light, "number", ["length", "doc_id", "start", "piece"])
@@ -272,5 +273,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = WIND
     if with_ids:
         whole = whole.join(ids, "piece")
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else []), "sequence_id", "offset"]
-    cut = _cut_at_ends(placed.where(over).join(ids.hint("merge"), "piece"), window)
+    # Each sequence from the first that is filled end to end has one cut at most.
+    cuts = sequences - int(plan[plan[:, 3] < window, 2].min(initial=sequences * window)) // window
+    cut = _cut_at_ends(ids.join(maybe_broadcast(placed.where(over), cuts), "piece"), window)
     return whole.select(*columns).unionByName(cut.select(*columns))

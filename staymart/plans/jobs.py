@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.operators import dimensions as dims_ops
-from staymart.operators import changes, profiling, quality, reports
+from staymart.operators import cancellation, changes, profiling, quality, reports
 from staymart.operators.cleaning import clean
 from staymart.operators import fact as fact_ops
 from staymart.operators.keys import with_row_id
@@ -493,6 +493,14 @@ def delivery_changes(
     return changes.compare_exports(changes.export_of_day(cleaned, earlier), changes.export_of_day(cleaned, later))
 
 
+def cancellation_risk(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """How likely each booking from ``first_day`` on is to be cancelled, learned from the earlier ones."""
+    bookings = cancellation.known_beforehand(*warehouse(spark, folder))
+    model = f"{new_work_dir(spark, 'cancellation')}/model"
+    cancellation.learn(bookings.where(F.col("full_date") < F.lit(first_day)), model)
+    return cancellation.risk(bookings.where(F.col("full_date") >= F.lit(first_day)), model)
+
+
 def booking_pace(spark: SparkSession, folder: str) -> DataFrame:
     """How each hotel's bookings for an arrival month build up and fall away before arrival."""
     return changes.booking_pace(cleaned_feed(spark, folder))

@@ -205,15 +205,15 @@ def publish_views(spark: SparkSession, target: str) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
 
 
-def described_bookings(spark: SparkSession, mart: Mart) -> DataFrame:
-    """The fact with each key replaced by its member's attributes."""
+def described_bookings(spark: SparkSession, mart: Mart, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact with each key replaced by its member's attributes, after the columns named in ``keep``."""
     table = lambda name: mart.table(spark, name).drop("load_ts")
     fact = table("fact_booking")
     for name, key in (("dim_hotel", "hotel_key"), ("dim_market", "market_key"), ("dim_customer", "customer_key"), ("dim_booking_attr", "booking_attr_key")):
         fact = fact.join(table(name), key)
     days = table("dim_date").select(F.col("date_key").alias("arrival_date_key"), "full_date")
     return fact.join(days, "arrival_date_key").select(
-        "hotel_code", "full_date", "market_segment", "distribution_channel", "country", "customer_type", "is_repeated_guest",
+        *keep, "hotel_code", "full_date", "market_segment", "distribution_channel", "country", "customer_type", "is_repeated_guest",
         "meal", "reserved_room_type", "assigned_room_type", "deposit_type", "agent", "company", "is_canceled", "lead_time",
         "stays_weekend_nights", "stays_week_nights", "total_nights", "adults", "children", "babies", "adr", "est_room_revenue",
     )

@@ -495,8 +495,10 @@ def delivery_changes(
 
 def cancellation_risk(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
     """How likely each booking from ``first_day`` on is to be cancelled, learned from the earlier ones."""
-    bookings = cancellation.known_beforehand(*warehouse(spark, folder))
-    model = f"{new_work_dir(spark, 'cancellation')}/model"
+    root = new_work_dir(spark, "cancellation")
+    # Learning passes over the bookings many times, so they are joined to their attributes once.
+    write_table(cancellation.known_beforehand(*warehouse(spark, folder)), f"{root}/bookings")
+    bookings, model = read_table(spark, f"{root}/bookings"), f"{root}/model"
     cancellation.learn(bookings.where(F.col("full_date") < F.lit(first_day)), model)
     return cancellation.risk(bookings.where(F.col("full_date") >= F.lit(first_day)), model)
 

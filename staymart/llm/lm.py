@@ -5,6 +5,11 @@ share of the class.  Each very frequent word is a class of its own; other freque
 words are classed by their last letters, and all rarer words, known or not, share one
 class.  Shares come from exact token counts over the whole training corpus.
 
+Within the class of rarer words, every word pair of the training corpus is a feature of
+its own, so what the model knows grows with the corpus.  With an exponential prior the
+best weights follow from the pairs' counts, each less a fixed discount.  They form a
+partitioned table, which scoring joins by the pair.
+
 The class model is a softmax over hashed features: the word before, the last two words,
 and the word before that one on its own (a skip).  Every partition of the training
 documents improves its own copy of the weights by gradient steps, and the mean of all
@@ -30,6 +35,10 @@ CLASSES = 64
 OWN_CLASS = 44
 FEATURES = 1 << 13
 PACE = 0.1
+#: Groups that rarer words fall into as the first word of a pair; frequent words stand for themselves.
+CONTEXTS = 1 << 17
+#: Taken off the count of each pair, as the prior asks.
+DISCOUNT = 0.75
 _END, _RARE = CLASSES - 1, CLASSES - 2
 _FORMS = _RARE - OWN_CLASS
 _SLICE = 256
@@ -76,6 +85,13 @@ class Vocabulary:
         classes = np.where(self.classes[at] < 0, OWN_CLASS + tokens.forms, self.classes[at])
         return np.where(known, self.counts[at], -1), np.where(known, classes, _RARE)
 
+    def words_before(self, tokens: Tokens) -> np.ndarray:
+        """The place of the word before each token: its own if frequent, else that of its group."""
+        before = np.concatenate([[END_HASH], tokens.hashes[:-1]])[: len(tokens.hashes)]
+        at = np.minimum(np.searchsorted(self.hashes, before), len(self.hashes) - 1)
+        group = len(self.hashes) + (mix(before) % np.uint64(CONTEXTS)).astype(np.int64)
+        return np.where(self.hashes[at] == before, at, group).astype(np.int32)
+
 
 def features_of(tokens: Tokens) -> np.ndarray:
     """The three feature rows of each token, from the tokens before it in its text."""
@@ -107,6 +123,30 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["word", "form", "n"])
 
 
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct combination of keys, in order, and how many times it occurs."""
+    order = np.lexsort(keys[::-1])
+    keys = tuple(k[order] for k in keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    first = np.flatnonzero(new)
+    return *(k[first] for k in keys), np.diff(np.append(first, len(order))).astype(np.int32)
+
+
+def _count_pairs(vocabulary: Vocabulary):
+    """Count the pairs of a word and the rarer word after it."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 4 * _SLICE) for i in range(0, batch.num_rows, 4 * _SLICE)):
+                tokens = tokens_of(part["text"])
+                rare = vocabulary.look_up(tokens)[0] < 0
+                word, before, n = _runs(tokens.hashes[rare], vocabulary.words_before(tokens)[rare])
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(before), pa.array(n)], ["word", "before", "n"])
+
+    return counted
+
+
 def _gradient_steps(vocabulary: Vocabulary):
     def trained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros((3 * FEATURES, CLASSES), np.float32)
@@ -163,12 +203,9 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
                 frequent = counts >= 0
                 base = np.where(frequent, np.log10((np.maximum(counts, 0) + 0.5) / scale), 0)
                 total = lambda x, n=part.num_rows, text=tokens.text: np.bincount(text, x, n)
-                # Tokens that are not among the frequent, with their number in each text.
-                order = np.lexsort((tokens.hashes[~frequent], tokens.text[~frequent]))
-                text, word = tokens.text[~frequent][order], tokens.hashes[~frequent][order]
-                first = np.flatnonzero(np.append(True, (np.diff(text) > 0) | (word[1:] != word[:-1]))[: len(text)])
-                times = np.diff(np.append(first, len(text))).astype(np.int32)
-                ends = np.searchsorted(text[first], np.arange(part.num_rows + 1)).astype(np.int32)
+                # Tokens that are not among the frequent and the words before them, with their number in each text.
+                text, word, before, times = _runs(*(x[~frequent] for x in (tokens.text, tokens.hashes, vocabulary.words_before(tokens))))
+                ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
                 listed = lambda x, e=ends: pa.ListArray.from_arrays(e, x)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -177,10 +214,11 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
                         pa.array(total(frequent).astype(np.int64)),
                         pa.array(total(base)),
                         pa.array(total(gain)),
-                        listed(word[first].view(np.int64)),
+                        listed(word.view(np.int64)),
+                        listed(before),
                         listed(times),
                     ],
-                    ["doc_id", "n_tokens", "n_frequent", "base", "gain", "rare", "times"],
+                    ["doc_id", "n_tokens", "n_frequent", "base", "gain", "word", "before", "times"],
                 )
 
     return scored
@@ -211,6 +249,28 @@ def fit(counts: DataFrame, training: DataFrame) -> tuple[Vocabulary, np.ndarray]
     return vocabulary, weights
 
 
+def pair_weights(counts: DataFrame, training: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """What the word before tells about a rarer word, as changes of its log10 probability.
+
+    Returns the pairs' weights (word, before, pair_gain) and, for words that never followed
+    the one before, what the pairs leave to them (before, other_gain).  The second table
+    has at most ``FREQUENT_WORDS + CONTEXTS`` rows.
+    """
+    mass = float(vocabulary.class_share[_RARE] * (vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
+    found = training.select("text").mapInArrow(_count_pairs(vocabulary), "word long, before int, n int")
+    found = found.groupBy("word", "before").agg(F.sum("n").alias("n"))
+    share = counts.select("word", ((F.col("n") + 0.5) / mass).alias("share"))
+    pairs = saved(found.join(share.hint("merge"), "word"))
+    followed = pairs.groupBy("before").agg(F.sum("n").alias("followed"))
+    chance = (F.col("n") - DISCOUNT) / F.col("followed")
+    told = pairs.join(F.broadcast(followed), "before").withColumn("chance", chance).where("chance > share")
+    left = told.groupBy("before").agg((1 - F.sum("chance")).alias("left"), (1 - F.sum("share")).alias("usual"))
+    return (
+        told.select("word", "before", F.log10(F.col("chance") / F.col("share")).alias("pair_gain")),
+        saved(left.select("before", F.log10(F.col("left") / F.greatest("usual", F.lit(0.5 / mass))).alias("other_gain"))),
+    )
+
+
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Score all documents (doc_id, text) with a model learned from ``training`` (text).
 
@@ -228,15 +288,22 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     parts = saved(
         texts.mapInArrow(
             _score(vocabulary, weights),
-            "doc_id long, n_tokens long, n_frequent long, base double, gain double, rare array<long>, times array<int>",
+            "doc_id long, n_tokens long, n_frequent long, base double, gain double, word array<long>, before array<int>, times array<int>",
         )
     )
     scale = vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)
-    rare = parts.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("doc_id", "x.rare", "x.times")
-    joined = rare.join(counts.select(F.col("word").alias("rare"), "n").hint("merge"), "rare", "left")
+    pairs, others = pair_weights(counts, training, vocabulary)
+    rare = parts.select("doc_id", F.inline(F.arrays_zip("word", "before", "times")))
+    joined = (
+        rare.join(pairs.hint("merge"), ["word", "before"], "left")
+        .join(counts.select("word", "n").hint("merge"), "word", "left")
+        .join(F.broadcast(others), "before", "left")
+    )
     chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)
     rest = joined.groupBy("doc_id").agg(
-        F.sum(F.col("times") * chance).alias("rare_base"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known")
+        F.sum(F.col("times") * chance).alias("rare_base"),
+        F.sum(F.col("times") * F.coalesce("pair_gain", "other_gain", F.lit(0.0))).alias("rare_gain"),
+        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"),
     )
     whole = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_frequent", "base", "gain")))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
@@ -246,5 +313,5 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
     )

@@ -235,6 +235,34 @@ def test_frequent_words_have_classes_of_their_own(spark):
     assert len(set(vocabulary.classes.tolist()) - {-1}) == len(words) + 1
 
 
+def test_chances_of_rarer_words_sum_to_one_after_any_word(spark, documents, monkeypatch):
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 50)
+    words = [w for _, text in corpus() for w in [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), None]]
+    followers = Counter(zip([None, *words], words))
+    counted = documents.select("text").mapInArrow(lm._count, "word long, form int, n long").groupBy("word").agg(F.min("form").alias("form"), F.sum("n").alias("n"))
+    vocabulary, _ = lm.fit(counted, documents)
+    pairs, others = lm.pair_weights(counted, documents, vocabulary)
+    frequent = set(vocabulary.hashes.view(np.int64).tolist())
+    counts = {row.word: row.n for row in counted.collect() if row.word not in frequent}
+    mass = sum(n + 0.5 for n in counts.values()) + 0.5
+    gains = {(row.before, row.word): row.pair_gain for row in pairs.collect()}
+    assert others.count() > 50 and 0 < len(gains) <= len(followers)
+    for before, other in others.collect():
+        known = sum((n + 0.5) / mass * 10 ** gains.get((before, word), other) for word, n in counts.items())
+        assert known + 0.5 / mass * 10**other == pytest.approx(1)
+
+
+def test_word_pairs_seen_in_training_raise_held_out_scores(spark, monkeypatch):
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 50)
+    phrases = [f"{a} {b}" for a, b in zip(VOCABULARY[::2], VOCABULARY[1::2])]
+    texts = [(i, " ".join(RNG.choices(phrases, k=60))) for i in range(60)]
+    marked = spark.createDataFrame(texts, "doc_id long, text string")
+    scores = lambda: lm.score_texts(marked.where("doc_id >= 40"), marked.where("doc_id < 40")).agg(F.sum("score")).first()[0]
+    with_pairs = scores()
+    monkeypatch.setattr(lm, "pair_weights", lambda counts, *_: (counts.selectExpr("word", "-1 before", "0D pair_gain"), counts.selectExpr("-1 before", "0D other_gain").limit(1)))
+    assert with_pairs > scores() + 20 * 30  # half a digit for each of 60 pairs in 20 texts
+
+
 def test_languages_by_held_out_accuracy(spark, empty):
     stems = {"xx": "aeiou", "yy": "zwkrt"}
     word = lambda letters: "".join(RNG.choices(letters + "mn", k=5))

@@ -85,9 +85,10 @@ class Vocabulary:
         classes = np.where(self.classes[at] < 0, OWN_CLASS + tokens.forms, self.classes[at])
         return np.where(known, self.counts[at], -1), np.where(known, classes, _RARE)
 
-    def words_before(self, tokens: Tokens) -> np.ndarray:
-        """The place of the word before each token: its own if frequent, else that of its group."""
-        before = np.concatenate([[END_HASH], tokens.hashes[:-1]])[: len(tokens.hashes)]
+    def words_before(self, tokens: Tokens, chosen: np.ndarray) -> np.ndarray:
+        """The place of the word before each chosen token: its own if frequent, else that of its group."""
+        places = np.flatnonzero(chosen)
+        before = np.where(places > 0, tokens.hashes[places - 1], END_HASH)
         at = np.minimum(np.searchsorted(self.hashes, before), len(self.hashes) - 1)
         group = len(self.hashes) + (mix(before) % np.uint64(CONTEXTS)).astype(np.int64)
         return np.where(self.hashes[at] == before, at, group).astype(np.int32)
@@ -141,12 +142,28 @@ def _count_pairs(vocabulary: Vocabulary):
             for part in (batch.slice(i, 4 * _SLICE) for i in range(0, batch.num_rows, 4 * _SLICE)):
                 tokens = tokens_of(part["text"])
                 rare = vocabulary.look_up(tokens)[0] < 0
-                word, before, n = _runs(tokens.hashes[rare], vocabulary.words_before(tokens)[rare])
+                word, before, n = _runs(tokens.hashes[rare], vocabulary.words_before(tokens, rare))
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(before), pa.array(n)], ["word", "before", "n"])
 
     return counted
 
 
+def group_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum the rows of each group; ``first`` has the groups' first rows.
+
+    Most groups have a few rows.  Their second rows are added all at once, then their third
+    and so on, which takes a fraction of the time of ``np.add.reduceat``.
+    """
+    sizes = np.diff(np.append(first, len(values)))
+    sums = values[first]
+    for group in np.flatnonzero(sizes > 8):
+        sums[group] = values[first[group] : first[group] + sizes[group]].sum(axis=0)
+    for k in range(1, 8):
+        group = np.flatnonzero((sizes > k) & (sizes <= 8))
+        sums[group] += values[first[group] + k]
+    return sums
+
+
 def _gradient_steps(vocabulary: Vocabulary):
     def trained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros((3 * FEATURES, CLASSES), np.float32)
@@ -165,9 +182,9 @@ def _gradient_steps(vocabulary: Vocabulary):
                     for row in rows:
                         order = np.argsort((row % FEATURES).astype(np.uint16), kind="stable")
                         first = np.flatnonzero(np.append(True, np.diff(row[order]) > 0))
-                        slope = np.add.reduceat(error[order], first, axis=0)
+                        slope = group_sums(error[order], first)
                         at = row[order][first]
-                        pace[at] += (slope**2).mean(axis=1)
+                        pace[at] += np.einsum("ij,ij->i", slope, slope) / CLASSES
                         weights[at] -= PACE * slope / np.sqrt(pace[at])[:, None]
         for s in range(0, len(weights), 512):
             columns = [pa.array([s]), pa.array([seen]), pa.array([weights[s : s + 512].tobytes()], pa.binary())]
@@ -204,7 +221,8 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
                 base = np.where(frequent, np.log10((np.maximum(counts, 0) + 0.5) / scale), 0)
                 total = lambda x, n=part.num_rows, text=tokens.text: np.bincount(text, x, n)
                 # Tokens that are not among the frequent and the words before them, with their number in each text.
-                text, word, before, times = _runs(*(x[~frequent] for x in (tokens.text, tokens.hashes, vocabulary.words_before(tokens))))
+                rare = ~frequent
+                text, word, before, times = _runs(tokens.text[rare], tokens.hashes[rare], vocabulary.words_before(tokens, rare))
                 ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
                 listed = lambda x, e=ends: pa.ListArray.from_arrays(e, x)
                 yield pa.RecordBatch.from_arrays(

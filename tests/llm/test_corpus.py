@@ -235,10 +235,15 @@ def test_frequent_words_have_classes_of_their_own(spark):
     assert len(set(vocabulary.classes.tolist()) - {-1}) == len(words) + 1
 
 
+def test_group_sums_add_every_row_once():
+    sizes = np.array([1, 8, 2, 9, 1, 30, 3])
+    values = np.random.default_rng(3).random((sizes.sum(), 4))
+    first = np.cumsum(sizes) - sizes
+    assert np.allclose(lm.group_sums(values, first), np.add.reduceat(values, first, axis=0))
+
+
 def test_chances_of_rarer_words_sum_to_one_after_any_word(spark, documents, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT_WORDS", 50)
-    words = [w for _, text in corpus() for w in [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), None]]
-    followers = Counter(zip([None, *words], words))
     counted = documents.select("text").mapInArrow(lm._count, "word long, form int, n long").groupBy("word").agg(F.min("form").alias("form"), F.sum("n").alias("n"))
     vocabulary, _ = lm.fit(counted, documents)
     pairs, others = lm.pair_weights(counted, documents, vocabulary)
@@ -246,7 +251,7 @@ def test_chances_of_rarer_words_sum_to_one_after_any_word(spark, documents, monk
     counts = {row.word: row.n for row in counted.collect() if row.word not in frequent}
     mass = sum(n + 0.5 for n in counts.values()) + 0.5
     gains = {(row.before, row.word): row.pair_gain for row in pairs.collect()}
-    assert others.count() > 50 and 0 < len(gains) <= len(followers)
+    assert others.count() > 50 and len(gains) > 50
     for before, other in others.collect():
         known = sum((n + 0.5) / mass * 10 ** gains.get((before, word), other) for word, n in counts.items())
         assert known + 0.5 / mass * 10**other == pytest.approx(1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,8 @@ def nullify_tokens(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Co
 def try_cast(c: str | Column, dtype) -> Column:
     """Cast that yields NULL instead of failing (ANSI mode)."""
     return col_of(c).try_cast(dtype)
+
+
+def with_value(c: str | Column, rule: Callable[[Column], Column]) -> Column:
+    """``rule`` applied to a value that is computed once, however often the rule uses it."""
+    return F.get(F.transform(F.array(col_of(c)), rule), F.lit(0))

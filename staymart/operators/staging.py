@@ -2,7 +2,7 @@
 
 ``conform`` is the lenient bulk load: it never fails and keeps every row.
 Each altered value can be listed with ``quarantine`` and ``strict_conform``
-refuses to load input that has one.  Typing is narrow projections over
+refuses to load input that has one.  Typing is a narrow projection over
 built-in expressions in a single pipelined stage; the quarantine rules run
 on distinct (column, value) pairs.
 """
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from staymart.functions.numbers import (
     PLAIN_DIGITS,
+    SHORT_DIGITS,
     clamp_decimal,
-    clamp_digits,
-    clamp_parts,
     compact_decimal,
     integer_digits,
     parse_digits,
@@ -25,9 +24,8 @@ from staymart.functions.numbers import (
     lenient_decimal,
     lenient_unsigned,
     unsigned_cast,
-    unsigned_digits,
 )
-from staymart.functions.text import cut, nullify_tokens, try_cast, unmark_null
+from staymart.functions.text import cut, nullify_tokens, try_cast, unmark_null, with_value
 from staymart.schemas import ADR_MAX, STAGING_FIELDS, Field
 
 
@@ -51,50 +49,40 @@ def typed_field(field: Field, raw: Column | None = None) -> Column:
     return value
 
 
+def _typed_number(field: Field) -> Column:
+    """As ``typed_field`` for a numeric field; plain digits, most of a feed, need only a cast."""
+
+    def typed(raw: Column) -> Column:
+        plain = F.least(try_cast(raw, "long"), F.lit(field.max_value)).cast(field.dtype)
+        return F.when(raw.rlike(SHORT_DIGITS), plain).otherwise(typed_field(field, raw))
+
+    return with_value(field.name, typed)
+
+
+def _typed_rate(field: Field) -> Column:
+    """As ``typed_field`` for a decimal field, with each part computed once."""
+    scale = field.dtype.scale
+
+    def typed(num: Column) -> Column:
+        return with_value(
+            try_cast(num, compact_decimal(scale)),
+            lambda value: clamp_decimal(num, value, field.dtype.precision, scale, ADR_MAX),
+        )
+
+    return with_value(leading_number(unmark_null(field.name)), typed)
+
+
 def conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type all 32 raw fields leniently; one output row per input row.
 
     ``keep`` names extra columns (file name, line number, ...) carried in front.
-    Narrow projections in one stage, each expression small and free of
-    repeated parts: the leading number of each numeric field is extracted
-    once (the only regular expression), its integer digits and rounding digit
-    are split off as plain columns, and the last projection rounds and
-    clamps with long arithmetic.  Small expressions keep the generated code
-    compilable and JIT-friendly.
+    One narrow projection, from which a query that needs few fields takes only those.
+    The numeric rules are applied through ``with_value``: written out for each field they
+    would make one generated method that is too long for the JVM to compile, and every
+    row would be interpreted.
     """
-    p1, p2, p3, p4 = [], [], [], []
-    for f in STAGING_FIELDS:
-        n = f.name
-        raw_f = unmark_null(F.col(n))
-        if f.kind == "text":
-            p1.append(cut(raw_f, f.length).alias(n))
-            for p in (p2, p3, p4):
-                p.append(F.col(n))
-        elif f.kind == "children":
-            digits, negative = unsigned_digits(nullify_tokens(raw_f))
-            p1 += [digits.alias(f"_d_{n}"), negative.alias(f"_neg_{n}")]
-            p2 += [F.col(f"_d_{n}"), F.col(f"_neg_{n}")]
-            p3.append(clamp_digits(F.col(f"_d_{n}"), F.col(f"_neg_{n}"), f.max_value, f.dtype).alias(n))
-            p4.append(F.col(n))
-        elif f.kind == "decimal":
-            p1.append(leading_number(raw_f).alias(f"_n_{n}"))
-            p2.append(F.col(f"_n_{n}"))
-            p3 += [F.col(f"_n_{n}"), try_cast(F.col(f"_n_{n}"), compact_decimal(f.dtype.scale)).alias(f"_v_{n}")]
-            p4.append(clamp_decimal(F.col(f"_n_{n}"), F.col(f"_v_{n}"), f.dtype.precision, f.dtype.scale, ADR_MAX).alias(n))
-        else:
-            num = F.col(f"_n_{n}")
-            p1.append(leading_number(raw_f).alias(f"_n_{n}"))
-            p2 += [num, integer_digits(num).alias(f"_i_{n}"), rounds_up(num).alias(f"_u_{n}")]
-            p3 += [num, parse_digits(F.col(f"_i_{n}")).alias(f"_m_{n}"), F.col(f"_u_{n}")]
-            typed = clamp_parts(num, F.col(f"_m_{n}"), F.col(f"_u_{n}"), f.max_value, f.dtype)
-            if f.kind == "flag":
-                typed = F.coalesce(typed, F.lit(0).cast(f.dtype))
-            p4.append(typed.alias(n))
-    keep_cols = [F.col(k) for k in keep]
-    out = raw
-    for p in (p1, p2, p3, p4):
-        out = out.select(*keep_cols, *p)
-    return out
+    typed = {"text": typed_field, "decimal": _typed_rate}
+    return raw.select(*keep, *(typed.get(f.kind, _typed_number)(f).alias(f.name) for f in STAGING_FIELDS))
 
 
 # Reasons a raw value was altered by the lenient load.

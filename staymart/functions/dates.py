@@ -2,7 +2,7 @@
 
 Under ANSI mode ``make_date`` raises on an impossible date and Spark has no
 ``try_make_date``.  ``safe_date`` validates the parts arithmetically and only
-builds the date from parts that are always valid, so no input can raise.
+builds the date from valid parts, so no input can raise.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staymart.functions.text import col_of, try_cast
+from staymart.functions.text import col_of, try_cast, with_value
 
 # Full English month names, January first, as compared after lower-casing.
 MONTH_NAMES = (
@@ -53,28 +53,26 @@ def days_in_month(y: Column, m: Column) -> Column:
 
 def safe_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
     """The date with these parts; NULL if a part is NULL or the date does not exist."""
-    y, m, d = col_of(year).cast("int"), col_of(month).cast("int"), col_of(day).cast("int")
-    valid = (
-        y.between(1, 9999)
-        & m.between(1, 12)
-        & (d >= 1)
-        & (d <= days_in_month(y, m))
-    )
-    # The first of a clamped month always exists, so this never raises.
-    first = F.make_date(
-        F.least(F.greatest(y, F.lit(1)), F.lit(9999)),
-        F.least(F.greatest(m, F.lit(1)), F.lit(12)),
-        F.lit(1),
-    )
-    return F.when(valid, F.date_add(first, F.least(F.greatest(d, F.lit(1)), F.lit(31)) - 1))
+
+    def build(parts: Column) -> Column:
+        y, m, d = parts["y"], parts["m"], parts["d"]
+        valid = (
+            y.between(1, 9999)
+            & m.between(1, 12)
+            & (d >= 1)
+            & (d <= days_in_month(y, m))
+        )
+        # Only built from valid parts, so this never raises.
+        return F.when(valid, F.make_date(y, m, d))
+
+    return with_value(F.struct(*(col_of(c).cast("int").alias(n) for n, c in zip("ymd", (year, month, day)))), build)
 
 
 def parse_ymd(c: str | Column) -> Column:
     """Date of a 'yyyy-m-d' text (one- or two-digit month and day), else NULL."""
     c = col_of(c)
-    parts = [F.regexp_extract(c, YMD_PATTERN, i) for i in (1, 2, 3)]
-    ok = c.rlike(YMD_PATTERN)
-    return F.when(ok, safe_date(*[try_cast(p, "int") for p in parts]))
+    # There is no year 0.
+    return F.when(c.rlike(YMD_PATTERN) & ~c.startswith("0000"), try_cast(c, "date"))
 
 
 def day_of_week(d: str | Column) -> Column:

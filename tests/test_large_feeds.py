@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from staymart.operators.cleaning import clean
 from staymart.operators.staging import conform
 from staymart.schemas import RAW_COLUMNS
 
@@ -28,3 +29,8 @@ def longest_method(df, capsys) -> int:
 
 def test_typing_is_compiled(spark, tmp_path, capsys):
     assert longest_method(conform(saved_feed(spark, tmp_path / "feed")), capsys) <= LONGEST_COMPILED
+
+
+def test_cleaning_is_compiled(spark, tmp_path, capsys):
+    conform(saved_feed(spark, tmp_path / "feed")).write.parquet(str(tmp_path / "staging"))
+    assert longest_method(clean(spark.read.parquet(str(tmp_path / "staging"))), capsys) <= LONGEST_COMPILED

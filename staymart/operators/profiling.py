@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +74,19 @@ def feed_profile(cleaned: DataFrame) -> DataFrame:
     return hotels.unionByName(stacked)
 
 
+def _row_digest(cols: Sequence[str]) -> Column:
+    """SHA-256 of a row of texts written as JSON, which leaves NULL fields out and keeps the others apart."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
+
+
 def repeated_rows(feed: DataFrame) -> DataFrame:
     """rows, distinct_rows (NULL equal to NULL), repeated_groups and surplus over all 32 columns.
 
     The group-by is partially aggregated in every task, so a row repeated
-    many times is collapsed before it is shuffled.
+    many times is collapsed before it is shuffled.  Rows are compared by SHA-256
+    digests, as a task would need several GB to hold the different rows of a large file.
     """
-    groups = feed.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    groups = feed.groupBy(_row_digest(RAW_COLUMNS).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     counts = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from staymart.operators.cleaning import clean
+from staymart.operators.profiling import repeated_rows
 from staymart.operators.staging import conform
 from staymart.schemas import RAW_COLUMNS
 
@@ -34,3 +35,13 @@ def test_typing_is_compiled(spark, tmp_path, capsys):
 def test_cleaning_is_compiled(spark, tmp_path, capsys):
     conform(saved_feed(spark, tmp_path / "feed")).write.parquet(str(tmp_path / "staging"))
     assert longest_method(clean(spark.read.parquet(str(tmp_path / "staging"))), capsys) <= LONGEST_COMPILED
+
+
+def test_repeated_rows_are_grouped_by_a_short_key(spark, tmp_path, capsys):
+    rows = [("a", "b"), ("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ('a","is_canceled":"b', None)]
+    found = repeated_rows(saved_feed(spark, tmp_path / "feed", rows))
+    assert found.first().asDict() == {"rows": 6, "distinct_rows": 5, "repeated_groups": 1, "surplus": 1}
+    capsys.readouterr()
+    found.explain()
+    keys = re.findall(r"hashpartitioning\((.*?), [0-9]+\)", capsys.readouterr().out)
+    assert len(keys) == 1 and "," not in keys[0]

@@ -26,7 +26,9 @@ def unmark_null(c: str | Column) -> Column:
 
 def cut(c: str | Column, length: int) -> Column:
     """Keep the first ``length`` characters, as a VARCHAR(length) column stores them."""
-    return F.substring(col_of(c), 1, length)
+    c = col_of(c)
+    # A text of so few bytes needs no counting of characters.
+    return F.when(F.octet_length(c) <= length, c).otherwise(F.substring(c, 1, length))
 
 
 def nullify_tokens(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

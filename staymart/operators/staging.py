@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from staymart.functions.numbers import (
     PLAIN_DIGITS,
-    SHORT_DIGITS,
+    SHORT_DECIMAL,
     clamp_decimal,
     compact_decimal,
     integer_digits,
     parse_digits,
     rounds_up,
+    short_digits,
     leading_number,
     lenient_decimal,
     lenient_unsigned,
@@ -51,17 +52,16 @@ def typed_field(field: Field, raw: Column | None = None) -> Column:
 
 def _typed_number(field: Field) -> Column:
     """As ``typed_field`` for a numeric field; plain digits, most of a feed, need only a cast."""
-
-    def typed(raw: Column) -> Column:
-        plain = F.least(try_cast(raw, "long"), F.lit(field.max_value)).cast(field.dtype)
-        return F.when(raw.rlike(SHORT_DIGITS), plain).otherwise(typed_field(field, raw))
-
-    return with_value(field.name, typed)
+    raw = F.col(field.name)
+    plain = F.least(try_cast(raw, "long"), F.lit(field.max_value)).cast(field.dtype)
+    value = F.when(short_digits(raw), plain)
+    value = value.when(raw.isNotNull(), with_value(raw, lambda text: typed_field(field, text)))
+    return F.coalesce(value, F.lit(0).cast(field.dtype)) if field.kind == "flag" else value
 
 
 def _typed_rate(field: Field) -> Column:
-    """As ``typed_field`` for a decimal field, with each part computed once."""
-    scale = field.dtype.scale
+    """As ``typed_field`` for a decimal field; a short number, as most rates are, needs only a cast."""
+    raw, scale = F.col(field.name), field.dtype.scale
 
     def typed(num: Column) -> Column:
         return with_value(
@@ -69,7 +69,8 @@ def _typed_rate(field: Field) -> Column:
             lambda value: clamp_decimal(num, value, field.dtype.precision, scale, ADR_MAX),
         )
 
-    return with_value(leading_number(unmark_null(field.name)), typed)
+    plain = F.when(raw.rlike(SHORT_DECIMAL), try_cast(raw, field.dtype))
+    return plain.when(raw.isNotNull(), with_value(leading_number(unmark_null(raw)), typed))
 
 
 def conform(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from staymart.operators.cleaning import clean
 from staymart.operators.profiling import repeated_rows
-from staymart.operators.staging import conform
-from staymart.schemas import RAW_COLUMNS
+from staymart.operators.staging import conform, typed_field
+from staymart.schemas import RAW_COLUMNS, STAGING_FIELDS
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED = 8000
@@ -45,3 +45,21 @@ def test_repeated_rows_are_grouped_by_a_short_key(spark, tmp_path, capsys):
     found.explain()
     keys = re.findall(r"hashpartitioning\((.*?), [0-9]+\)", capsys.readouterr().out)
     assert len(keys) == 1 and "," not in keys[0]
+
+
+def test_plain_values_are_typed_without_the_full_rules(spark, tmp_path):
+    """Only values that are not plain may reach the rules, which Spark interprets for every row."""
+    names = ("lead_time", "children", "agent", "adr")
+    plan = conform(saved_feed(spark, tmp_path / "feed")).select(*names)._jdf.queryExecution().optimizedPlan().toString()
+    assert [name for name in names if re.search(rf"cast\({name}#", plan)] == list(names)
+
+
+def test_short_ways_of_typing_agree_with_the_full_rules(spark):
+    """Made-up field texts on both sides of what counts as plain."""
+    texts = ["0", "007", "255", "256", "65536", "4294967296", "9" * 18, "9" * 19, "0" * 20 + "5", "", " ", " 12 ", "12\t", "\t12",
+             "12\n", "+5", "-5", "-0", "1.5", "2.4999", "12,5", "1e3", "abc", "\\N", "NA", "٣", "99999.99995", "-99999.99995",
+             "999999.99999", "-6.38", "97.456789", ".5", "5.", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string")
+    raw = rows.select(*(F.col("v").alias(c) for c in RAW_COLUMNS))
+    full = raw.select(*(typed_field(f).alias(f.name) for f in STAGING_FIELDS))
+    assert conform(raw).collect() == full.collect()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staymart.functions.text import col_of, try_cast, with_value
+from staymart.functions.text import col_of, try_cast
 
 # Full English month names, January first, as compared after lower-casing.
 MONTH_NAMES = (
@@ -34,8 +34,7 @@ YMD_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 def month_number(c: str | Column) -> Column:
     """1-12 for a full English month name (case and outer spaces ignored), else NULL."""
-    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
-    pos = F.array_position(names, F.lower(F.trim(col_of(c))))
+    pos = F.find_in_set(F.lower(F.trim(col_of(c))), F.lit(",".join(MONTH_NAMES)))
     return F.when(pos > 0, pos).cast("smallint")
 
 
@@ -52,20 +51,19 @@ def days_in_month(y: Column, m: Column) -> Column:
 
 
 def safe_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
-    """The date with these parts; NULL if a part is NULL or the date does not exist."""
-
-    def build(parts: Column) -> Column:
-        y, m, d = parts["y"], parts["m"], parts["d"]
-        valid = (
-            y.between(1, 9999)
-            & m.between(1, 12)
-            & (d >= 1)
-            & (d <= days_in_month(y, m))
-        )
-        # Only built from valid parts, so this never raises.
-        return F.when(valid, F.make_date(y, m, d))
-
-    return with_value(F.struct(*(col_of(c).cast("int").alias(n) for n, c in zip("ymd", (year, month, day)))), build)
+    """The date with these parts; NULL if a part is NULL or the date does not exist.
+
+    The parts are used several times, so give stored columns rather than long expressions.
+    """
+    y, m, d = (col_of(c).cast("int") for c in (year, month, day))
+    valid = (
+        y.between(1, 9999)
+        & m.between(1, 12)
+        & (d >= 1)
+        & (d <= days_in_month(y, m))
+    )
+    # Only built from valid parts, so this never raises.
+    return F.when(valid, F.make_date(y, m, d))
 
 
 def parse_ymd(c: str | Column) -> Column:

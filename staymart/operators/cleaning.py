@@ -1,6 +1,6 @@
 """Deriving the cleaned booking layer from staging.
 
-One projection, no filter and no de-duplication: the cleaned table has a
+Only projections, no filter and no de-duplication: the cleaned table has a
 row for every staging row.  The month name is looked up once and reused for
 both the month number and the arrival date.
 """
@@ -20,10 +20,9 @@ def clean(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names extra staging columns (row id, load time) carried in front.
     """
-    month = month_number("arrival_date_month")
+    staging = staging.withColumn("arrival_date_month", month_number("arrival_date_month"))
     derived = {
-        "arrival_date_month": month,
-        "arrival_date": safe_date("arrival_date_year", month, "arrival_date_day_of_month"),
+        "arrival_date": safe_date("arrival_date_year", "arrival_date_month", "arrival_date_day_of_month"),
         "total_nights": total_nights("stays_in_weekend_nights", "stays_in_week_nights"),
         "reservation_status_date": parse_ymd("reservation_status_date"),
     }

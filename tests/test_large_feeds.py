@@ -54,6 +54,12 @@ def test_plain_values_are_typed_without_the_full_rules(spark, tmp_path):
     assert [name for name in names if re.search(rf"cast\({name}#", plan)] == list(names)
 
 
+def test_dates_are_made_by_compiled_code(spark, tmp_path):
+    conform(saved_feed(spark, tmp_path / "feed")).write.parquet(str(tmp_path / "staging"))
+    plan = clean(spark.read.parquet(str(tmp_path / "staging")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction" not in plan and "array_position" not in plan
+
+
 def test_short_ways_of_typing_agree_with_the_full_rules(spark):
     """Made-up field texts on both sides of what counts as plain."""
     texts = ["0", "007", "255", "256", "65536", "4294967296", "9" * 18, "9" * 19, "0" * 20 + "5", "", " ", " 12 ", "12\t", "\t12",

@@ -20,7 +20,6 @@ from staymart.functions.numbers import (
     integer_digits,
     parse_digits,
     rounds_up,
-    short_digits,
     leading_number,
     lenient_decimal,
     lenient_unsigned,
@@ -53,9 +52,9 @@ def typed_field(field: Field, raw: Column | None = None) -> Column:
 def _typed_number(field: Field) -> Column:
     """As ``typed_field`` for a numeric field; plain digits, most of a feed, need only a cast."""
     raw = F.col(field.name)
-    plain = F.least(try_cast(raw, "long"), F.lit(field.max_value)).cast(field.dtype)
-    value = F.when(short_digits(raw), plain)
-    value = value.when(raw.isNotNull(), with_value(raw, lambda text: typed_field(field, text)))
+    # So few characters, the first a digit, are within the range if they are a number at all.
+    plain = F.when((F.octet_length(raw) < len(str(field.max_value))) & (raw >= "0") & (raw < ":"), try_cast(raw, field.dtype))
+    value = F.coalesce(plain, F.when(raw.isNotNull(), with_value(raw, lambda text: typed_field(field, text))))
     return F.coalesce(value, F.lit(0).cast(field.dtype)) if field.kind == "flag" else value
 
 

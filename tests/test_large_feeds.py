@@ -69,3 +69,8 @@ def test_short_ways_of_typing_agree_with_the_full_rules(spark):
     raw = rows.select(*(F.col("v").alias(c) for c in RAW_COLUMNS))
     full = raw.select(*(typed_field(f).alias(f.name) for f in STAGING_FIELDS))
     assert conform(raw).collect() == full.collect()
+
+
+def test_plain_numbers_are_recognised_without_a_search(spark, tmp_path):
+    plan = conform(saved_feed(spark, tmp_path / "feed")).select("lead_time")._jdf.queryExecution().optimizedPlan().toString()
+    assert "ltrim(lead_time#" not in plan

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import room_revenue
 from staymart.schemas import BOOKING_ATTR_NATURAL_KEY, FACT_COLUMNS
-from staymart.session import maybe_broadcast
+from staymart.session import lookup_table
 
 
 # Attributes that a booking needs to get a fact row, in the order they are reported.
@@ -50,7 +50,7 @@ class Dimensions:
     rows: dict[str, int]
 
     def side(self, name: str) -> DataFrame:
-        return maybe_broadcast(getattr(self, name), self.rows.get(name))
+        return lookup_table(getattr(self, name), self.rows.get(name))
 
 
 def _eq(a: Column, b: Column, null_safe: bool) -> Column:
@@ -59,14 +59,14 @@ def _eq(a: Column, b: Column, null_safe: bool) -> Column:
 
 def lookup_hotel(cleaned: DataFrame, dim: DataFrame, rows: int | None = None, null_safe: bool = False) -> DataFrame:
     """Attach hotel_key by exact name; a booking without a hotel drops out."""
-    d = maybe_broadcast(dim.select("hotel_key", "hotel_code"), rows).alias("dh")
+    d = lookup_table(dim.select("hotel_key", "hotel_code"), rows).alias("dh")
     cond = _eq(F.col("dh.hotel_code"), F.col("c.hotel"), null_safe)
     return cleaned.alias("c").join(d, cond, "inner").select("c.*", "dh.hotel_key")
 
 
 def lookup_date(cleaned: DataFrame, dim: DataFrame, unknown_key: int, rows: int | None = None) -> DataFrame:
     """Attach arrival_date_key; a missing or unknown date takes the unknown member's key."""
-    d = maybe_broadcast(dim.select("date_key", "full_date"), rows).alias("dd")
+    d = lookup_table(dim.select("date_key", "full_date"), rows).alias("dd")
     joined = cleaned.alias("c").join(d, F.col("dd.full_date") == F.col("c.arrival_date"), "left")
     key = F.coalesce(F.col("dd.date_key"), F.lit(unknown_key).cast("long")).alias("arrival_date_key")
     return joined.select("c.*", key)
@@ -74,7 +74,7 @@ def lookup_date(cleaned: DataFrame, dim: DataFrame, unknown_key: int, rows: int
 
 def lookup_market(cleaned: DataFrame, dim: DataFrame, rows: int | None = None, null_safe: bool = False) -> DataFrame:
     """Attach market_key by segment and channel (plain equality unless ``null_safe``)."""
-    d = maybe_broadcast(dim.select("market_key", "market_segment", "distribution_channel"), rows).alias("dm")
+    d = lookup_table(dim.select("market_key", "market_segment", "distribution_channel"), rows).alias("dm")
     cond = _eq(F.col("dm.market_segment"), F.col("c.market_segment"), null_safe) & _eq(
         F.col("dm.distribution_channel"), F.col("c.distribution_channel"), null_safe
     )
@@ -89,7 +89,7 @@ def lookup_customer(cleaned: DataFrame, dim: DataFrame, rows: int | None = None,
     and flag have both a NULL and a '' member matches twice.  ``null_safe``
     compares all three as stored, NULL equal to NULL.
     """
-    d = maybe_broadcast(dim.select("customer_key", "country", "customer_type", "is_repeated_guest"), rows).alias("dc")
+    d = lookup_table(dim.select("customer_key", "country", "customer_type", "is_repeated_guest"), rows).alias("dc")
     if null_safe:
         cond = (
             F.col("dc.country").eqNullSafe(F.col("c.country"))
@@ -107,7 +107,7 @@ def lookup_customer(cleaned: DataFrame, dim: DataFrame, rows: int | None = None,
 
 def lookup_booking_attr(cleaned: DataFrame, dim: DataFrame, rows: int | None = None, null_safe: bool = False) -> DataFrame:
     """Attach booking_attr_key: four attributes by plain equality, agent and company NULL-safe."""
-    d = maybe_broadcast(dim.select("booking_attr_key", *BOOKING_ATTR_NATURAL_KEY), rows).alias("db")
+    d = lookup_table(dim.select("booking_attr_key", *BOOKING_ATTR_NATURAL_KEY), rows).alias("db")
     cond = None
     for c in BOOKING_ATTR_NATURAL_KEY:
         part = _eq(F.col(f"db.{c}"), F.col(f"c.{c}"), null_safe or c in ("agent", "company"))

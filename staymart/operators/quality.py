@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.session import maybe_broadcast
+from staymart.session import lookup_table
 
 
 def count_true(pred: Column) -> Column:
@@ -172,7 +172,7 @@ def audit_references(
     f = fact.select(*[fk for fk, _, _ in refs])
     for i, (fk, dim, pk) in enumerate(refs):
         keys = dim.select(F.col(pk).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-        keys = maybe_broadcast(keys, rows.get(fk))
+        keys = lookup_table(keys, rows.get(fk))
         f = f.join(keys, F.col(fk) == F.col(f"_pk{i}"), "left")
     aggs = [
         F.count(F.when(F.col(fk).isNotNull() & F.col(f"_hit{i}").isNull(), 1)).alias(fk)

@@ -7,9 +7,10 @@ import re
 from pyspark.sql import functions as F
 
 from staymart.operators.cleaning import clean
+from staymart.operators.fact import lookup_booking_attr
 from staymart.operators.profiling import repeated_rows
 from staymart.operators.staging import conform, typed_field
-from staymart.schemas import RAW_COLUMNS, STAGING_FIELDS
+from staymart.schemas import BOOKING_ATTR_NATURAL_KEY, RAW_COLUMNS, STAGING_FIELDS
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED = 8000
@@ -74,3 +75,12 @@ def test_short_ways_of_typing_agree_with_the_full_rules(spark):
 def test_plain_numbers_are_recognised_without_a_search(spark, tmp_path):
     plan = conform(saved_feed(spark, tmp_path / "feed")).select("lead_time")._jdf.queryExecution().optimizedPlan().toString()
     assert "ltrim(lead_time#" not in plan
+
+
+def test_bookings_are_not_sorted_to_look_up_many_members(spark, tmp_path):
+    cleaned = clean(conform(saved_feed(spark, tmp_path / "feed")))
+    members = cleaned.select(F.lit(1).alias("booking_attr_key"), *BOOKING_ATTR_NATURAL_KEY).distinct()
+    found = lookup_booking_attr(cleaned, members, rows=10_000_000)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert found.count() == 1

@@ -10,6 +10,7 @@ from staymart.operators.cleaning import clean
 from staymart.operators.fact import lookup_booking_attr
 from staymart.operators.profiling import repeated_rows
 from staymart.operators.staging import conform, typed_field
+from staymart.plans import mart
 from staymart.schemas import BOOKING_ATTR_NATURAL_KEY, RAW_COLUMNS, STAGING_FIELDS
 
 # The JVM interprets longer methods instead of compiling them.
@@ -84,3 +85,18 @@ def test_bookings_are_not_sorted_to_look_up_many_members(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
     assert found.count() == 1
+
+
+def test_a_build_gives_each_core_several_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    feed = saved_feed(spark, tmp_path / "feed")
+    for _ in range(4 * cores):
+        feed.write.mode("append").parquet(str(tmp_path / "parts"))
+    tasks = []
+
+    def note(name: str) -> None:
+        tasks.append(spark.read.parquet(str(tmp_path / "parts")).rdd.getNumPartitions())
+
+    mart.build_mart(spark, spark.read.parquet(str(tmp_path / "parts")), str(tmp_path / "mart"), notify=note, publish=False, checks=False)
+    assert min(tasks) >= 3 * cores
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None

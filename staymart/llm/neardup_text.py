@@ -164,22 +164,22 @@ def linked_pairs(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], si
 
 def _link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in whole_groups(batches, "bucket", "low", "high"):
-        ids, groups = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        groups = table["component"].to_numpy()
         shingle_bytes, signature_bytes = table["shingles"].to_pylist(), table["signature"].to_pylist()
         links = []
         for a, b in zip(bounds, bounds[1:]):
             sets = [np.frombuffer(x, np.uint64) for x in shingle_bytes[a:b]]
             signatures = np.frombuffer(b"".join(signature_bytes[a:b]), np.uint64).reshape(b - a, -1, KEPT_BITS)
-            links += linked_pairs(ids[a:b], groups[a:b], sets, signatures)
+            links += linked_pairs(groups[a:b], groups[a:b], sets, signatures)
         yield pa.RecordBatch.from_arrays(
             [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["u", "v"]
         )
 
 
 def _links_in_blocks(members: DataFrame) -> DataFrame:
-    """Confirmed links among the rows of each (bucket, low, high)."""
+    """Confirmed links among the rows of each (bucket, low, high), as pairs of their components."""
     keys = ["bucket", "low", "high"]
-    dealt = members.select(*keys, "doc_id", "component", "shingles", "signature").repartition(*keys)
+    dealt = members.select(*keys, "component", "shingles", "signature").repartition(*keys)
     return dealt.sortWithinPartitions(*keys).mapInArrow(_link, "u long, v long")
 
 
@@ -255,22 +255,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ).unionByName(members.where(visits & (F.col("blocks") > 1)).withColumn("low", everywhere))
     links = saved(_links_in_blocks(first_pass.withColumn("high", F.col("low")).withColumnRenamed("cluster", "bucket")))
 
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = distinct.select(*same, "doc_id").join(found, "doc_id", "left")
+    grouped = grouped.select(*same, F.coalesce("component", "doc_id").alias("component_id"))
+
     split = members.where("blocks > 1")
     if not split.isEmpty():
-        found = connected_components(links).withColumnRenamed("node", "doc_id")
         labelled = split.select("doc_id").distinct().join(found, "doc_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
         placed = saved(banded.withColumnRenamed("key", "bucket").join(labelled, "doc_id").distinct())
         dealt = pairs_of_blocks(placed, BLOCK_DOCUMENTS)
         sets = split.select("doc_id", "shingles", "signature")
-        links = links.unionByName(_links_in_blocks(dealt.join(sets.hint("merge"), "doc_id")))
+        # Only groups are left to be joined, which are far fewer than documents.
+        joined = connected_components(_links_in_blocks(dealt.join(sets.hint("merge"), "doc_id")))
+        grouped = grouped.join(joined.withColumnRenamed("node", "component_id"), "component_id", "left")
+        grouped = grouped.select(*same, F.coalesce("component", "component_id").alias("component_id"))
 
-    component = connected_components(links).withColumnRenamed("node", "first_id")
-    grouped = (
-        distinct.select(*same, F.col("doc_id").alias("first_id"))
-        .join(component, "first_id", "left")
-        .select(*same, F.coalesce("component", "first_id").alias("component_id"))
-    )
     labelled = signed.drop("bands").join(grouped, same, "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return labelled.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
